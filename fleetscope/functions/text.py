@@ -3,7 +3,7 @@
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return
 _ASCII_BLANK = "[ \\t\\n\\x0B\\f\\r]"
@@ -85,7 +85,7 @@ def plate_key(plate) -> Column:
     return F.upper(F.regexp_replace(_c(plate), _ANY_BLANK, ""))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC composition (Spark SQL has no normalization function)."""
     return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))

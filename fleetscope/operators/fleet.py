@@ -7,7 +7,8 @@ from fleetscope.functions.text import status_label
 from fleetscope.functions.times import day_of, hour_of, micros_between
 from fleetscope.operators.ordering import ROWS_PER_SLICE, with_sequence
 
-_ORDER = F.struct("timestamp", "id")
+def _order():
+    return F.struct("timestamp", "id")
 
 
 def fleet_stats(readings: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def latest_per_car(readings: DataFrame) -> DataFrame:
     aggregate (``max_by``) rather than a window, so it combines partially
     before the shuffle and a hot car costs one row per task."""
     cols = [c for c in schema.READING_COLUMNS if c != "car_id"]
-    latest = readings.groupBy("car_id").agg(F.max_by(F.struct(*cols), _ORDER).alias("_r"))
+    latest = readings.groupBy("car_id").agg(F.max_by(F.struct(*cols), _order()).alias("_r"))
     return latest.select("car_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -98,7 +99,7 @@ def stale_cars(readings: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     """Cars whose last reading is more than ``gap_hours`` before the newest
     reading of the table.  The newest time is taken over the per-car table,
     which has one row per car."""
-    last = readings.groupBy("car_id").agg(F.max(_ORDER).alias("_last"))
+    last = readings.groupBy("car_id").agg(F.max(_order()).alias("_last"))
     newest = F.max("_last.timestamp").over(Window.partitionBy())
     hours = micros_between(F.col("last_ts"), F.col("_newest")) / F.lit(3.6e9)
     return (last.select("car_id", F.col("_last.timestamp").alias("last_ts"),
