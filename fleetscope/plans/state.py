@@ -1,20 +1,20 @@
 """The per-car current-state table: each car's latest reading.
 
-The table is kept in versions ``<root>/v=<n>``.  A merge reads the newest
-committed version, combines it with the new readings and writes the next
-version.  The combine keeps, per car, the reading that is last by
+A merge combines the newest committed version with new readings and commits
+the next version.  The combine keeps, per car, the reading that is last by
 (timestamp, id); that choice is associative, commutative and idempotent, so
 merging the same readings again, or in other batches and orders, gives the
 same table, and an older reading never replaces a newer one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from fleetscope import schema
 from fleetscope.operators.fleet import latest_per_car
-from fleetscope.sources.storage import committed_versions
+from fleetscope.sources.storage import VersionedTable
 
 STATE_COLUMNS = ("car_id",) + tuple(c for c in schema.READING_COLUMNS if c != "car_id")
+STATE = T.StructType([schema.READINGS[c] for c in STATE_COLUMNS])
 
 
 def merge_latest(state: DataFrame, readings: DataFrame) -> DataFrame:
@@ -25,23 +25,17 @@ def merge_latest(state: DataFrame, readings: DataFrame) -> DataFrame:
 
 class LatestStateTable:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def version(self):
-        versions = committed_versions(self.spark, self.root)
-        return versions[-1] if versions else None
+        self.table = VersionedTable(spark, root, STATE)
 
     def read(self) -> DataFrame:
-        v = self.version()
-        if v is None:
-            return self.spark.createDataFrame([], schema.READINGS).select(*STATE_COLUMNS)
-        return self.spark.read.schema(schema.READINGS).parquet(f"{self.root}/v={v}").select(*STATE_COLUMNS)
-
-    def merge(self, readings: DataFrame) -> DataFrame:
-        """Merge new readings and commit them as the next version."""
-        v = self.version()
-        nxt = 0 if v is None else v + 1
-        merged = merge_latest(self.read(), readings)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
+        return self.table.read()
+
+    def merge(self, readings: DataFrame, version: int = None) -> DataFrame:
+        """Merge new readings and commit them as ``version`` (default: the
+        next one); the merge starts from the newest version before it."""
+        if version is None:
+            vs = self.table.versions()
+            version = vs[-1] + 1 if vs else 0
+        merged = merge_latest(self.table.read(before=version), readings)
+        self.table.commit(merged, version)
         return self.read()

@@ -31,3 +31,26 @@ def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> li
             if exists(spark, f"{path}/{name}/_SUCCESS"):
                 out.append(int(name[len(prefix):]))
     return sorted(out)
+
+
+class VersionedTable:
+    """A table kept as whole versions ``<root>/v=<n>``; readers see the newest
+    version whose write completed.  Rewriting version ``n`` (after a failed
+    or replayed step) replaces it."""
+
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def versions(self) -> list:
+        return committed_versions(self.spark, self.root)
+
+    def read(self, before: int = None):
+        vs = [v for v in self.versions() if before is None or v < before]
+        if not vs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={vs[-1]}")
+
+    def commit(self, df, version: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={version}")
