@@ -29,7 +29,9 @@ def none_text(text) -> Column:
 
 def one_decimal(x) -> Column:
     """A double rounded to one decimal from its exact binary value, ties to
-    even, as Python's ``'%.1f'`` formats it (0.25 gives 0.2)."""
+    even, as Python's ``'%.1f'`` formats it (0.25 gives 0.2).  Exact for
+    magnitudes below 1e15; beyond that the digits past the seventeenth
+    print as zeros."""
     x = _c(x)
     return F.when(x.isNotNull(), F.call_function("format_number", x, F.lit("0.0")))
 
@@ -63,7 +65,8 @@ def python_float_text(x) -> Column:
                                       F.call_function("substr", digits, F.lit(2)))
                       ).otherwise(digits)
     scientific = F.concat(mantissa, F.lit("e"), F.when(exp < 0, "-").otherwise("+"),
-                          F.lpad(F.abs(exp).cast("string"), 2, "0"))
+                          F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
+                          .otherwise(F.abs(exp).cast("string")))
     body = (F.when((exp >= 0) & (exp < 16), plain_pos)
             .when((exp < 0) & (exp >= -4), plain_neg)
             .otherwise(scientific))
