@@ -1,11 +1,14 @@
 """A fleet summary kept current as readings stream in.
 
-Running totals per car (readings, first and last time) are a stateful
-streaming aggregation: Spark keeps them in the checkpoint's state store and
-emits the cars that changed in each micro-batch.  Those rows are upserted into
-a per-car table, one version per batch, so a replayed batch rewrites the same
-version.  The fleet summary is a small aggregate over the per-car table, and
-the distinct car count is exact.
+Running totals per car (readings, first and last time, largest id) live in a
+versioned table, one version per micro-batch.  A batch starts from the newest
+version before its own, so a batch rerun after a crash rewrites the same
+version, and the stream's checkpoint records which input was processed.
+Reading ids are given at ingest in arrival order, so rows whose id is not
+above the largest id of earlier batches were counted already (a landing
+file delivered twice) and are skipped; copies inside one batch count once.
+The fleet summary is a small aggregate over the per-car table, and its
+distinct car count is exact.
 """
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -19,9 +22,26 @@ CAR_TOTALS = T.StructType([
     T.StructField("readings", T.LongType()),
     T.StructField("first_ts", T.TimestampNTZType()),
     T.StructField("last_ts", T.TimestampNTZType()),
+    T.StructField("max_id", T.LongType()),
 ])
 
 
+def fold_batch(table: VersionedTable, readings: DataFrame, batch_id: int) -> None:
+    """Add one batch of readings to the per-car totals as version ``batch_id``."""
+    before = table.read(before=batch_id)
+    high_water = before.agg(F.max("max_id")).first()[0]
+    fresh = readings.select("id", "car_id", "timestamp").dropDuplicates(["id"])
+    if high_water is not None:
+        fresh = fresh.where(F.col("id") > F.lit(high_water))
+    added = fresh.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"), F.max("id").alias("max_id"))
+    merged = (before.unionByName(added).groupBy("car_id").agg(
+        F.sum("readings").alias("readings"), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"), F.max("max_id").alias("max_id")))
+    table.commit(merged, batch_id)
+
+
 def start_fleet_stats(spark: SparkSession, landing: str, root: str, checkpoint: str,
                       available_now: bool = False, interval: str = "10 minutes",
                       max_files_per_trigger: int = None) -> StreamingQuery:
@@ -29,18 +49,9 @@ def start_fleet_stats(spark: SparkSession, landing: str, root: str, checkpoint:
     reader = spark.readStream.schema(schema.READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    readings = reader.parquet(landing)
-    totals = readings.groupBy("car_id").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"))
     table = VersionedTable(spark, root, CAR_TOTALS)
-
-    def upsert(changed, batch_id):
-        before = table.read(before=batch_id)
-        kept = before.join(changed.select("car_id"), "car_id", "left_anti")
-        table.commit(kept.unionByName(changed.select(*CAR_TOTALS.fieldNames())), batch_id)
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (reader.parquet(landing).writeStream
+              .foreachBatch(lambda batch, batch_id: fold_batch(table, batch, batch_id))
               .option("checkpointLocation", checkpoint).queryName("fleet_stats"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -6,7 +6,7 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from fleetscope import schema
 from fleetscope.operators.ordering import running_before, with_previous, with_sequence
@@ -32,11 +32,20 @@ def make_readings(n=600, seed=7):
     return pd.DataFrame(rows, columns=["id", "timestamp", "car_id", "fuel", "available"])
 
 
+def _plain(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v.item() if hasattr(v, "item") else v
+
+
 def full(spark, pdf):
-    cols = {c: None for c in schema.READING_COLUMNS}
-    df = spark.createDataFrame(pdf)
+    rows = [tuple(_plain(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
+    fields = [schema.READINGS[c] if c in schema.READINGS.fieldNames() else None for c in pdf.columns]
+    df = spark.createDataFrame(rows, T.StructType(fields))
     return df.select(*[F.col(c) if c in pdf.columns else F.lit(None).cast(schema.READINGS[c].dataType).alias(c)
-                       for c in cols])
+                       for c in schema.READING_COLUMNS])
 
 
 @pytest.fixture(scope="module")
