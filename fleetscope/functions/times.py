@@ -3,21 +3,23 @@ zone: stored times are local wall-clock readings and are compared as such."""
 
 from pyspark.sql import Column, functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _c(ts))
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, read as
+    if it were UTC, so the session time zone and its daylight-saving changes
+    play no part."""
+    ts = _c(ts)
+    at_utc = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                              F.extract(F.lit("SECOND"), ts), F.lit("UTC"))
+    return F.unix_micros(at_utc)
 
 
 def micros_between(start, end) -> Column:
-    """``end - start`` in microseconds."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    """``end - start`` in microseconds of wall-clock time."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def day_of(ts) -> Column:

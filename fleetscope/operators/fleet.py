@@ -5,11 +5,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from fleetscope import schema
 from fleetscope.functions.text import status_label
 from fleetscope.functions.times import day_of, hour_of, micros_between
-from fleetscope.operators.ordering import ROWS_PER_SLICE, with_sequence
-
-def _order():
-    return F.struct("timestamp", "id")
-
+from fleetscope.operators.ordering import ROWS_PER_SLICE, order_key, with_sequence
 
 def fleet_stats(readings: DataFrame) -> DataFrame:
     """One row: readings, first and last time, exact number of cars.  The
@@ -86,24 +82,31 @@ def car_daily_utilization(readings: DataFrame) -> DataFrame:
         .withColumn("unavailable_share", F.col("unavailable_readings") / F.col("readings")))
 
 
+def last_ids(readings: DataFrame) -> DataFrame:
+    """Per car, the id and time of its last reading by (timestamp, id).  A
+    hash aggregate over a one-number order key: it combines partially before
+    the shuffle, so a hot car costs one row per task."""
+    return readings.groupBy("car_id").agg(F.max_by("id", order_key()).alias("last_id"),
+                                          F.max("timestamp").alias("last_ts"))
+
+
 def latest_per_car(readings: DataFrame) -> DataFrame:
-    """Each car's last reading by (timestamp, id), all columns copied.  An
-    aggregate (``max_by``) rather than a window, so it combines partially
-    before the shuffle and a hot car costs one row per task."""
-    cols = [c for c in schema.READING_COLUMNS if c != "car_id"]
-    latest = readings.groupBy("car_id").agg(F.max_by(F.struct(*cols), _order()).alias("_r"))
-    return latest.select("car_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+    """Each car's last reading by (timestamp, id), all columns copied: the
+    last id per car, then the row with that id (one per car)."""
+    last = last_ids(readings).select(F.col("last_id").alias("id"))
+    chosen = readings.join(last, "id", "left_semi")
+    # a merge may see the same reading twice (state and new rows); keep one
+    return chosen.dropDuplicates(["car_id"]).select(
+        "car_id", *[c for c in schema.READING_COLUMNS if c != "car_id"])
 
 
 def stale_cars(readings: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     """Cars whose last reading is more than ``gap_hours`` before the newest
     reading of the table.  The newest time is taken over the per-car table,
     which has one row per car."""
-    last = readings.groupBy("car_id").agg(F.max(_order()).alias("_last"))
-    newest = F.max("_last.timestamp").over(Window.partitionBy())
+    newest = F.max("last_ts").over(Window.partitionBy())
     hours = micros_between(F.col("last_ts"), F.col("_newest")) / F.lit(3.6e9)
-    return (last.select("car_id", F.col("_last.timestamp").alias("last_ts"),
-                        F.col("_last.id").alias("last_id"), newest.alias("_newest"))
+    return (last_ids(readings).select("car_id", "last_ts", "last_id", newest.alias("_newest"))
             .withColumn("hours_silent", hours)
             .where(F.col("hours_silent") > F.lit(gap_hours))
             .select("car_id", "last_ts", "last_id", "hours_silent"))
@@ -111,14 +114,18 @@ def stale_cars(readings: DataFrame, gap_hours: float = 24.0) -> DataFrame:
 
 def repeated_listings(readings: DataFrame) -> DataFrame:
     """Cars listed more than once in one poll; ``differing`` tells whether
-    two copies disagree in any column but id (NULLs equal, text exact)."""
-    content = F.struct(*[c for c in schema.READING_COLUMNS if c not in ("id",)])
-    return (readings.groupBy("car_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("id").alias("min_id"), F.max("id").alias("max_id"),
-        F.min(content).alias("_lo"), F.max(content).alias("_hi"))
-        .where(F.col("readings") >= 2)
-        .withColumn("differing", ~F.col("_lo").eqNullSafe(F.col("_hi")))
-        .drop("_lo", "_hi"))
+    two copies disagree in any column but id (NULLs equal, text exact).
+    Groups are found by a hash aggregate; only the rows of repeated groups
+    are then compared field by field."""
+    groups = (readings.groupBy("car_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        .where(F.col("readings") >= 2))
+    content = F.struct(*[c for c in schema.READING_COLUMNS if c not in ("id", "car_id", "timestamp")])
+    copies = readings.join(groups.select("car_id", "timestamp"), ["car_id", "timestamp"], "left_semi")
+    spread = (copies.groupBy("car_id", "timestamp")
+              .agg(F.min(content).alias("_lo"), F.max(content).alias("_hi"))
+              .select("car_id", "timestamp", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("differing")))
+    return groups.join(spread, ["car_id", "timestamp"])
 
 
 def watchlist_latest_state(readings: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ equal-width slices of its own time span.  Windows are partitioned by
 ``(car, slice)``; the only cross-slice information is carried by one row per
 slice, which is tiny.
 
+When no key has more than ``rows_per_slice`` rows (checked first with a
+one-column aggregate), the operators use a plain window per key instead.
+
 Running aggregates in global id order (row numbers, late-arrival detection)
 use the same idea with fixed chunks of ``2**chunk_bits`` consecutive key
 values: unique keys put at most that many rows in a chunk.
@@ -25,6 +28,23 @@ CHUNK_BITS = 20
 _SLICE = "_slice"
 
 
+def order_key(ts: str = "timestamp", tie: str = "id") -> Column:
+    """(``ts``, ``tie``) order as one DECIMAL(38,0): wall-clock microseconds
+    times 10**20 plus the tie-breaker shifted to be non-negative.  Aggregates
+    such as ``max_by(x, order_key())`` then keep fixed-width buffers and run as
+    hash aggregates instead of sorting every row."""
+    shifted = F.col(tie).cast("decimal(20,0)") + F.lit(str(2 ** 63)).cast("decimal(20,0)")
+    return (epoch_micros(ts).cast("decimal(38,0)") * F.lit(str(10 ** 20)).cast("decimal(38,0)")
+            + shifted).cast("decimal(38,0)")
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Rows of the most frequent ``key`` value (0 for an empty frame); a
+    one-column partial aggregate, cheap next to any sort."""
+    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
 def time_slices(df: DataFrame, key: str, ts: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Add ``_slice``: a number that grows with ``ts`` inside each ``key``,
     with about ``rows_per_slice`` rows per slice.  Rows with the same key and
@@ -53,6 +73,9 @@ def with_previous(df: DataFrame, key: str, ts: str, tie: str, cols,
     the same key, where it sorts first; the window inside a slice then sees
     the true predecessor of every row."""
     carried = [ts, tie] + [c for c in cols if c not in (ts, tie)]
+    if largest_group(df, key) <= rows_per_slice:
+        w = Window.partitionBy(key).orderBy(ts, tie)
+        return df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carried])
     sliced = time_slices(df, key, ts, rows_per_slice)
     order = F.struct(F.col(ts), F.col(tie))
     last = (sliced.groupBy(key, _SLICE)
@@ -75,6 +98,13 @@ def with_sequence(df: DataFrame, key: str, ts: str, tie: str, out: str = "seq",
     """Number each key's rows from 1 in ``(ts, tie)`` order into ``out``.
     With ``flag``, also count in ``flag_out`` the flagged rows up to and
     including each row.  Slice offsets come from per-slice counts."""
+    if largest_group(df, key) <= rows_per_slice:
+        w = Window.partitionBy(key).orderBy(ts, tie)
+        out_df = df.withColumn(out, F.row_number().over(w).cast("long"))
+        if flag is not None:
+            running = F.sum(flag.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+            out_df = out_df.withColumn(flag_out, running.cast("long"))
+        return out_df
     sliced = time_slices(df, key, ts, rows_per_slice)
     if flag is not None:
         sliced = sliced.withColumn("_flag", flag.cast("long"))

@@ -8,7 +8,7 @@ pairs are formed first and filtered afterwards.
 from pyspark.sql import DataFrame, functions as F
 
 from fleetscope.functions.text import location_key_ascii, nfc
-from fleetscope.operators.ordering import ROWS_PER_SLICE, with_previous, with_sequence
+from fleetscope.operators.ordering import ROWS_PER_SLICE, order_key, with_previous, with_sequence
 
 PAIR_COLUMNS = ("car_id", "reading_id", "prev_id", "prev_ts", "curr_ts", "prev_fuel", "curr_fuel",
                 "prev_available", "curr_available")
@@ -100,7 +100,7 @@ def unavailable_spells(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
     seq = with_sequence(readings.select("car_id", "timestamp", "id", "available"),
                         "car_id", "timestamp", "id", out="seq", flag=unavailable, flag_out="seq_unavailable",
                         rows_per_slice=rows_per_slice)
-    order = F.struct("timestamp", "id")
+    order = order_key()
     return (seq.where(unavailable)
             .groupBy("car_id", (F.col("seq") - F.col("seq_unavailable")).alias("_run"))
             .agg(F.min_by("id", order).alias("first_id"), F.max_by("id", order).alias("last_id"),

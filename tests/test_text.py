@@ -41,3 +41,18 @@ def test_iso_text_and_hour(spark):
 def test_plate_key(spark):
     df = spark.createDataFrame([("xq 123bc",), ("XQ\t123 BC",), ("xq 123bc",)], "p string")
     assert {r.k for r in df.select(plate_key("p").alias("k")).collect()} == {"XQ123BC"}
+
+
+def test_wall_clock_differences_ignore_session_zone(spark):
+    from fleetscope.functions.times import epoch_micros, micros_between
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Warsaw")
+    try:
+        a, b = datetime.datetime(2025, 10, 26, 1, 50), datetime.datetime(2025, 10, 26, 3, 10)
+        c = datetime.datetime(2025, 3, 30, 2, 30)
+        df = spark.createDataFrame([(a, b, c)], "a timestamp_ntz, b timestamp_ntz, c timestamp_ntz")
+        r = df.select(micros_between("a", "b").alias("d"), epoch_micros("c").alias("e")).first()
+        assert r.d == 80 * 60 * 1000000
+        assert r.e == int((c - datetime.datetime(1970, 1, 1)).total_seconds()) * 1000000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
