@@ -68,10 +68,12 @@ def location_keys(readings: DataFrame) -> DataFrame:
     """Readings with ``location_key``: the address NFC-composed, trimmed,
     inner white space collapsed and lower-cased; NULL when unknown.
 
-    Composition needs Python, so it runs once per distinct non-ASCII address
-    and the result is joined back; ASCII addresses are composed already."""
+    Composition needs Python, so it runs once per distinct address holding
+    a character beyond U+017F and the result is joined back; text within
+    Basic Latin and the precomposed Latin-1 and Latin Extended-A letters is
+    already composed."""
     loc = F.col("location")
-    non_ascii = loc.rlike("[^\\x00-\\x7F]")
+    non_ascii = loc.rlike("[^\\x00-\\x{17F}]")
     composed = (readings.select("location").where(non_ascii).distinct()
                 .select("location", nfc("location").alias("_composed")))
     joined = readings.join(composed, "location", "left")

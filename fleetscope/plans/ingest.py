@@ -5,6 +5,7 @@ The readings store is a folder of Parquet tables partitioned by ingest batch::
     <root>/readings/batch=<n>/   readings of batch n
     <root>/polls/batch=<n>/      every poll of batch n with its reason
                                  (NULL when accepted) and cars stored
+    <root>/ids/batch=<n>/        the largest reading id after batch n
 
 A batch overwrites only its own partitions, so rerunning it after a failure
 replaces its rows instead of adding more.  Reading ids continue from the
@@ -18,6 +19,9 @@ from fleetscope import schema
 from fleetscope.functions.json_fields import allow_repeated_keys
 from fleetscope.operators.ordering import running_before
 from fleetscope.operators.snapshots import POLL_COLUMNS, checked_polls, readings_from_polls
+from fleetscope.sources.storage import exists
+
+ID_LOG = T.StructType([T.StructField("last_id", T.LongType())])
 
 POLL_LOG = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
@@ -58,12 +62,15 @@ class ReadingsStore:
         self.root = root
         self.readings_path = f"{root}/readings"
         self.polls_path = f"{root}/polls"
+        self.ids_path = f"{root}/ids"
 
     def ensure(self) -> "ReadingsStore":
         """Create the empty tables if absent; existing rows are left alone."""
-        for path, s in ((self.readings_path, schema.READINGS), (self.polls_path, POLL_LOG)):
-            empty = self.spark.createDataFrame([], _with_batch(s))
-            empty.write.mode("append").partitionBy("batch").parquet(path)
+        for path, s in ((self.readings_path, schema.READINGS), (self.polls_path, POLL_LOG),
+                        (self.ids_path, ID_LOG)):
+            if not exists(self.spark, path):
+                empty = self.spark.createDataFrame([], _with_batch(s))
+                empty.write.mode("append").partitionBy("batch").parquet(path)
         return self
 
     def _read(self, path, s, before=None, only=None) -> DataFrame:
@@ -90,17 +97,24 @@ class ReadingsStore:
         return self.polls().where(F.col("reason").isNull()).select("snapshot_id", "zone", "polled_at", "n_cars")
 
     def high_water(self, before: int) -> int:
-        """Largest reading id stored by batches before ``before`` (0 if none)."""
-        top = self.readings(before=before).agg(F.max("id")).first()[0]
+        """Largest reading id stored by batches before ``before`` (0 if none),
+        from the one-row-per-batch id log."""
+        top = self._read(self.ids_path, ID_LOG, before=before).agg(F.max("last_id")).first()[0]
         return int(top or 0)
 
+    def _log_last_id(self, last_id: int, batch_id: int) -> None:
+        self._write(self.spark.createDataFrame([(int(last_id),)], ID_LOG), self.ids_path, batch_id)
+
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
         (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
     def write_readings(self, readings: DataFrame, batch_id: int) -> None:
         """Store ``readings`` as batch ``batch_id``, replacing an earlier run of it."""
+        self.ensure()
         self._write(readings.select(*schema.READING_COLUMNS), self.readings_path, batch_id)
+        top = self.readings(only=batch_id).agg(F.max("id")).first()[0]
+        self._log_last_id(max(int(top or 0), self.high_water(batch_id)), batch_id)
 
     def ingest(self, snapshots: DataFrame, batch_id: int) -> None:
         """Ingest one batch of landed snapshots: log every new poll with its
@@ -113,6 +127,8 @@ class ReadingsStore:
         checked = checked_polls(fresh)
         self._write(checked.select(*POLL_COLUMNS, "reason", "n_cars"), self.polls_path, batch_id)
         logged = self.polls(only=batch_id)
-        offsets = poll_offsets(logged)
-        readings = readings_from_polls(checked, offsets, self.high_water(batch_id))
-        self.write_readings(readings, batch_id)
+        high_water = self.high_water(batch_id)
+        stored = logged.agg(F.sum("n_cars")).first()[0] or 0
+        readings = readings_from_polls(checked, poll_offsets(logged), high_water)
+        self._write(readings.select(*schema.READING_COLUMNS), self.readings_path, batch_id)
+        self._log_last_id(high_water + stored, batch_id)
