@@ -19,12 +19,15 @@ a batch's partitions on replay keeps it exact across crashes and restarts;
 the stream's checkpoint keeps which input files were processed.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope import schema
-from fleetscope.operators.ordering import ROWS_PER_SLICE, with_previous
+from fleetscope.operators.ordering import ROWS_PER_SLICE, order_key, with_previous
 from fleetscope.operators.pairs import fuel_drops
+from fleetscope.sources.storage import VersionedTable, exists
 
 HISTORY = T.StructType([schema.READINGS[c] for c in ("id", "timestamp", "car_id", "fuel", "available")]
                        + [T.StructField("batch", T.LongType())])
@@ -39,20 +42,36 @@ EVENT_LOG = T.StructType([
 ])
 
 
+TAILS = T.StructType([
+    T.StructField("car_id", T.LongType()),
+    T.StructField("first_key", T.DecimalType(38, 0)),
+    T.StructField("last_key", T.DecimalType(38, 0)),
+    T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("fuel", T.DoubleType()),
+    T.StructField("available", T.BooleanType()),
+])
+
+_COLS = ["id", "timestamp", "car_id", "fuel", "available"]
+
+
 class ConsumptionEventTable:
-    """Readings seen so far and the event log derived from them."""
+    """Readings seen so far, each car's stored tail, and the event log."""
 
     def __init__(self, spark: SparkSession, root: str, min_drop: float = 0.1,
-                 rows_per_slice: int = ROWS_PER_SLICE):
+                 rows_per_slice: int = ROWS_PER_SLICE, lookback_hours: float = 48.0):
         self.spark = spark
         self.history_path = f"{root}/readings"
         self.log_path = f"{root}/events"
+        self.tails = VersionedTable(spark, f"{root}/tails", TAILS)
         self.min_drop = min_drop
         self.rows_per_slice = rows_per_slice
+        self.lookback_hours = lookback_hours
 
     def ensure(self) -> "ConsumptionEventTable":
         for path, s in ((self.history_path, HISTORY), (self.log_path, EVENT_LOG)):
-            self.spark.createDataFrame([], s).write.mode("append").partitionBy("batch").parquet(path)
+            if not exists(self.spark, path):
+                self.spark.createDataFrame([], s).write.mode("append").partitionBy("batch").parquet(path)
         return self
 
     def _read(self, path, s, before=None, only=None) -> DataFrame:
@@ -73,46 +92,86 @@ class ConsumptionEventTable:
     def events(self) -> DataFrame:
         """Current consumption events: the newest log entry of each reading."""
         log = self._read(self.log_path, EVENT_LOG)
-        newest = log.groupBy("reading_id").agg(F.max_by(F.struct(*[c for c in EVENT_LOG.fieldNames()
-                                                                   if c != "reading_id"]), "batch").alias("_e"))
+        fields = [c for c in EVENT_LOG.fieldNames() if c != "reading_id"]
+        newest = log.groupBy("reading_id").agg(F.max_by(F.struct(*fields), "batch").alias("_e"))
         return (newest.where(F.col("_e.has_event"))
                 .select(F.col("_e.car_id").alias("car_id"), "reading_id",
                         *[F.col(f"_e.{c}").alias(c) for c in ("consumption", "prev_ts", "curr_ts")]))
 
+    def _anchors_of_late_cars(self, earlier: DataFrame, late: DataFrame) -> DataFrame:
+        """Stored rows from the anchor on, for cars whose new readings fall
+        before their stored tail.  The anchor is looked for within
+        ``lookback_hours`` before the earliest late reading (a time filter the
+        scan can prune on); cars whose anchor is older are scanned whole."""
+        first_new_ts = late.agg(F.min("_first_ts")).first()[0]
+        lower = first_new_ts - datetime.timedelta(hours=self.lookback_hours)
+        recent = earlier.where(F.col("timestamp") >= F.lit(lower)).join(
+            late.select("car_id", "_first_new"), "car_id")
+        found = (recent.where(order_key() < F.col("_first_new")).groupBy("car_id")
+                 .agg(F.max(order_key()).alias("_anchor")))
+        missing = (late.where(F.col("first_key") < F.col("_first_new")).select("car_id", "_first_new")
+                   .join(found, "car_id", "left_anti"))
+        rows = (recent.drop("_first_new").join(found, "car_id").where(order_key() >= F.col("_anchor"))
+                .select(*_COLS, "_anchor"))
+        if missing.limit(1).count():
+            whole = earlier.join(missing, "car_id")
+            older = (whole.where(order_key() < F.col("_first_new")).groupBy("car_id")
+                     .agg(F.max(order_key()).alias("_anchor")))
+            rows = rows.unionByName(whole.drop("_first_new").join(older, "car_id")
+                                    .where(order_key() >= F.col("_anchor")).select(*_COLS, "_anchor"))
+        no_anchor = recent.join(late.where(F.col("first_key") >= F.col("_first_new")).select("car_id"), "car_id")
+        return rows.unionByName(no_anchor.select(*_COLS, F.lit(None).cast("decimal(38,0)").alias("_anchor")))
+
     def process(self, readings: DataFrame, batch_id: int) -> None:
         """Fold one batch of readings into the history and the event log."""
         self.ensure()
-        cols = ["id", "timestamp", "car_id", "fuel", "available"]
         earlier = self.history(before=batch_id)
-        fresh = (readings.select(*cols).dropDuplicates(["id"])
-                 .join(earlier.select("id"), "id", "left_anti"))
-        self._write(fresh, self.history_path, batch_id)
+        batch = readings.select(*_COLS).dropDuplicates(["id"])
+        lowest = batch.agg(F.min("id")).first()[0]
+        if lowest is not None:
+            seen = earlier.where(F.col("id") >= F.lit(lowest)).select("id")
+            batch = batch.join(seen, "id", "left_anti")
+        self._write(batch, self.history_path, batch_id)
         new = self.history(only=batch_id)
-        key = F.struct("timestamp", "id")
-        starts = new.groupBy("car_id").agg(F.min(key).alias("_first_new"))
-        anchors = (earlier.join(starts, "car_id").where(key < F.col("_first_new"))
-                   .groupBy("car_id").agg(F.max(key).alias("_anchor")))
-        bounds = starts.join(anchors, "car_id", "left")
-        old_tail = (earlier.join(bounds, "car_id")
-                    .where(F.col("_anchor").isNull() | (key >= F.col("_anchor"))))
-        region = old_tail.select(*cols, "_anchor").unionByName(
-            new.join(bounds.select("car_id", "_anchor"), "car_id").select(*cols, "_anchor"))
+        tails = self.tails.read(before=batch_id)
+        starts = new.groupBy("car_id").agg(F.min(order_key()).alias("_first_new"),
+                                           F.min("timestamp").alias("_first_ts"))
+        info = starts.join(tails, "car_id", "left")
+        in_order = info.where(F.col("last_key") < F.col("_first_new"))
+        late = info.where(F.col("last_key") >= F.col("_first_new"))
+        anchor_rows = in_order.select(*_COLS, F.col("last_key").alias("_anchor"))
+        region = new.select(*_COLS, F.lit(None).cast("decimal(38,0)").alias("_anchor")).unionByName(anchor_rows)
+        if late.limit(1).count():
+            region = region.unionByName(self._anchors_of_late_cars(earlier, late))
+        anchors = region.groupBy("car_id").agg(F.max("_anchor").alias("_a"))
+        region = region.drop("_anchor").join(anchors, "car_id").withColumnRenamed("_a", "_anchor")
         self._write(self._touched(region), self.log_path, batch_id)
+        self._update_tails(tails, new, batch_id)
+
+    def _update_tails(self, tails: DataFrame, new: DataFrame, batch_id: int) -> None:
+        per_car = new.groupBy("car_id").agg(
+            F.min(order_key()).alias("first_key"), F.max(order_key()).alias("last_key"),
+            F.max_by(F.struct(*[c for c in _COLS if c != "car_id"]), order_key()).alias("_t"))
+        fresh = per_car.select("car_id", "first_key", "last_key", *[F.col(f"_t.{c}").alias(c)
+                                                                   for c in _COLS if c != "car_id"])
+        both = tails.unionByName(fresh)
+        merged = both.groupBy("car_id").agg(
+            F.min("first_key").alias("first_key"), F.max("last_key").alias("last_key"),
+            F.max_by(F.struct("timestamp", "id", "fuel", "available"), "last_key").alias("_t"))
+        self.tails.commit(merged.select("car_id", "first_key", "last_key", "_t.*"), batch_id)
 
     def _touched(self, region: DataFrame) -> DataFrame:
         """Event state of every region reading after its car's anchor."""
-        key = F.struct("timestamp", "id")
         p = with_previous(region, "car_id", "timestamp", "id", ["fuel", "available"], self.rows_per_slice)
-        p = p.where(F.col("_anchor").isNull() | (key > F.col("_anchor")))
+        p = p.where(F.col("_anchor").isNull() | (order_key() > F.col("_anchor")))
         p = p.select("car_id", F.col("id").alias("reading_id"), F.col("prev_timestamp").alias("prev_ts"),
                      F.col("timestamp").alias("curr_ts"), "prev_fuel", F.col("fuel").alias("curr_fuel"),
                      "prev_available", "prev_id")
-        drops = fuel_drops(p, self.min_drop)
-        with_event = drops.select("reading_id", F.col("consumption"))
-        return (p.join(with_event, "reading_id", "left")
-                .select("reading_id", "car_id", F.col("consumption").isNotNull().alias("has_event"),
-                        "consumption", F.when(F.col("consumption").isNotNull(), F.col("prev_ts")).alias("prev_ts"),
-                        F.when(F.col("consumption").isNotNull(), F.col("curr_ts")).alias("curr_ts")))
+        drops = fuel_drops(p, self.min_drop).select("reading_id", "consumption")
+        has = F.col("consumption").isNotNull()
+        return (p.join(drops, "reading_id", "left")
+                .select("reading_id", "car_id", has.alias("has_event"), "consumption",
+                        F.when(has, F.col("prev_ts")).alias("prev_ts"), F.when(has, F.col("curr_ts")).alias("curr_ts")))
 
 
 def start_consumption_events(spark: SparkSession, landing: str, root: str, checkpoint: str,

@@ -35,11 +35,12 @@ def readings_pdf():
     return make_readings(420, seed=11)
 
 
-def test_consumption_table_with_late_batches_and_replays(spark, readings_pdf, tmp_path):
+@pytest.mark.parametrize("lookback_hours", [48.0, 0.001])
+def test_consumption_table_with_late_batches_and_replays(spark, readings_pdf, tmp_path, lookback_hours):
     r = full(spark, readings_pdf)
     expected = _events(consumption_events(r))
     pdf = readings_pdf.sample(frac=1.0, random_state=5)  # arrival order unrelated to time
-    table = ConsumptionEventTable(spark, str(tmp_path / "events"), rows_per_slice=9)
+    table = ConsumptionEventTable(spark, str(tmp_path / "events"), rows_per_slice=9, lookback_hours=lookback_hours)
     parts = [pdf.iloc[i::4] for i in range(4)]
     for batch_id, part in enumerate(parts):
         table.process(full(spark, part), batch_id)
