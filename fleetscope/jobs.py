@@ -89,6 +89,10 @@ def refuel_events(spark: SparkSession, base: str) -> DataFrame:
     return P.refuel_events(_readings(spark, base))
 
 
+def refuel_totals_by_car(spark: SparkSession, base: str) -> DataFrame:
+    return C.refuel_totals_by_car(P.refuel_events(_readings(spark, base)))
+
+
 def unavailable_spells(spark: SparkSession, base: str) -> DataFrame:
     return P.unavailable_spells(_readings(spark, base))
 
@@ -151,6 +155,10 @@ def daily_reading_counts(spark: SparkSession, base: str) -> DataFrame:
     return FL.daily_reading_counts(_readings(spark, base))
 
 
+def zone_hourly_fleet_size(spark: SparkSession, base: str) -> DataFrame:
+    return FL.zone_hourly_fleet_size(_readings(spark, base))
+
+
 def car_daily_utilization(spark: SparkSession, base: str) -> DataFrame:
     return FL.car_daily_utilization(_readings(spark, base))
 

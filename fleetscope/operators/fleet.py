@@ -74,6 +74,14 @@ def hourly_availability_by_zone(readings: DataFrame) -> DataFrame:
         .withColumn("available_share", F.col("available_readings") / F.col("readings")))
 
 
+def zone_hourly_fleet_size(readings: DataFrame) -> DataFrame:
+    """Distinct cars seen per reported zone and wall-clock hour, and the
+    polls that saw them: the supply side next to availability shares."""
+    return readings.groupBy("zone_id", hour_of("timestamp").alias("hour")).agg(
+        F.count_distinct("car_id").alias("cars"), F.count_distinct("timestamp").alias("polls"),
+        F.count_distinct(F.when(F.col("available"), F.col("car_id"))).alias("available_cars"))
+
+
 def car_daily_utilization(readings: DataFrame) -> DataFrame:
     """Per car and day, the share of readings in which it was unavailable."""
     return (readings.groupBy("car_id", day_of("timestamp").alias("day")).agg(

@@ -6,7 +6,7 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+
 
 from fleetscope import jobs
 from fleetscope.operators.pairs import reading_pairs

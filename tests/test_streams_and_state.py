@@ -8,7 +8,7 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
+
 
 from fleetscope import schema
 from fleetscope.operators.fleet import fleet_stats, latest_per_car
