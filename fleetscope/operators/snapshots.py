@@ -23,8 +23,11 @@ POLL_COLUMNS = ("snapshot_id", "zone", "polled_at", "status", "request_id")
 
 
 def distinct_polls(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot_id (landed copies are identical)."""
-    return snapshots.dropDuplicates(["snapshot_id"])
+    """One row per snapshot_id.  Landed copies of a poll are identical, so
+    whole-row distinct removes them; it plans as a hash aggregate that
+    combines copies before the shuffle, where a keep-first by snapshot_id
+    would sort every body."""
+    return snapshots.distinct()
 
 
 def _car_id(car):

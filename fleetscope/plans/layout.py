@@ -13,13 +13,19 @@ from fleetscope import schema
 from fleetscope.sources.tables import scan_readings
 
 CLUSTER_KEY = ("car_id", "timestamp", "id")
+BYTES_PER_FILE = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def cluster_readings(readings: DataFrame, path: str, files: int = None) -> None:
-    """Write the readings to ``path`` clustered by car and time; the source is
-    not touched."""
-    spark = readings.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Write the readings to ``path`` clustered by car and time, about
+    ``BYTES_PER_FILE`` per file unless ``files`` is given; the source is not
+    touched."""
+    n = files or max(1, -(-estimated_bytes(readings) // BYTES_PER_FILE))
     (readings.select(*schema.READING_COLUMNS)
      .repartitionByRange(n, *CLUSTER_KEY).sortWithinPartitions(*CLUSTER_KEY)
      .write.mode("errorifexists").parquet(path))
