@@ -25,10 +25,21 @@ def latest_readings(readings: DataFrame, n: int = 5) -> DataFrame:
                       status_label("available").alias("status"))
 
 
+def filter_car(readings: DataFrame, car_id: int) -> DataFrame:
+    """Readings of one car; an unknown car gives no rows.  The equality
+    reaches the Parquet scan as a pushed filter."""
+    return readings.where(F.col("car_id") == F.lit(car_id))
+
+
+def readings_for_cars(readings: DataFrame, cars: DataFrame) -> DataFrame:
+    """Readings of a set of cars: one semi-join instead of a query per car."""
+    return readings.join(cars.select("car_id").distinct(), "car_id", "left_semi")
+
+
 def car_history(readings: DataFrame, car_id: int, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """One car's readings numbered from 1, oldest first.  The car filter
     reaches the Parquet scan."""
-    one = readings.where(F.col("car_id") == F.lit(car_id)).select("car_id", "id", "timestamp", "fuel", "available")
+    one = filter_car(readings, car_id).select("car_id", "id", "timestamp", "fuel", "available")
     return (with_sequence(one, "car_id", "timestamp", "id", rows_per_slice=rows_per_slice)
             .select("seq", "id", "timestamp", "fuel", "available"))
 
@@ -36,7 +47,7 @@ def car_history(readings: DataFrame, car_id: int, rows_per_slice: int = ROWS_PER
 def watchlist_readings(readings: DataFrame, watchlist: DataFrame,
                        rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Full histories of the watched cars, numbered per car in time order."""
-    watched = readings.join(watchlist.select("car_id").distinct(), "car_id", "left_semi")
+    watched = readings_for_cars(readings, watchlist)
     return (with_sequence(watched, "car_id", "timestamp", "id", rows_per_slice=rows_per_slice)
             .select("seq", *schema.READING_COLUMNS))
 

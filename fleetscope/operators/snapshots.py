@@ -22,6 +22,14 @@ INTEGER_FIELDS = {"zoneId": "zone_id", "modelId": "model_id", "sideNumber": "sid
 POLL_COLUMNS = ("snapshot_id", "zone", "polled_at", "status", "request_id")
 
 
+def stamp_snapshots(snapshots: DataFrame, at=None) -> DataFrame:
+    """Give every row of a poll one clock reading: ``at`` when given, else the
+    query's local wall-clock time.  A whole poll shares the value because the
+    stamp is set before its car list is exploded."""
+    stamp = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
+    return snapshots.withColumn("polled_at", stamp)
+
+
 def distinct_polls(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot_id.  Landed copies of a poll are identical, so
     whole-row distinct removes them; it plans as a hash aggregate that

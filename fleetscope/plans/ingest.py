@@ -116,15 +116,22 @@ class ReadingsStore:
         top = self.readings(only=batch_id).agg(F.max("id")).first()[0]
         self._log_last_id(max(int(top or 0), self.high_water(batch_id)), batch_id)
 
-    def ingest(self, snapshots: DataFrame, batch_id: int) -> None:
+    def ingest(self, snapshots: DataFrame, batch_id: int, strict: bool = False) -> None:
         """Ingest one batch of landed snapshots: log every new poll with its
-        reason, then append the readings of the accepted ones."""
+        reason, then append the readings of the accepted ones.  With
+        ``strict``, a batch holding any failing poll raises before anything
+        is written."""
         allow_repeated_keys(self.spark)
         allow_repeated_keys(snapshots.sparkSession)
         self.ensure()
         known = self.polls(before=batch_id).select("snapshot_id")
         fresh = snapshots.join(known, "snapshot_id", "left_anti")
         checked = checked_polls(fresh)
+        if strict:
+            bad = checked.where(F.col("reason").isNotNull()).select("snapshot_id", "reason").limit(5).collect()
+            if bad:
+                raise ValueError(f"batch {batch_id} holds failing polls: "
+                                 + ", ".join(f"{r.snapshot_id} ({r.reason})" for r in bad))
         self._write(checked.select(*POLL_COLUMNS, "reason", "n_cars"), self.polls_path, batch_id)
         logged = self.polls(only=batch_id)
         high_water = self.high_water(batch_id)

@@ -81,3 +81,18 @@ def test_whole_poll_rejected_and_ids_continue(spark):
               '{"cars": [{"id": 4}, {"id": 4}]}']
     got = [(r.id, r.car_id) for r in ingest_snapshots(snaps(spark, bodies), high_water=10).orderBy("id").collect()]
     assert got == [(11, 1), (12, 2), (13, 4), (14, 4)]
+
+
+def test_strict_ingest_raises_before_writing(spark, tmp_path):
+    from fleetscope.plans.ingest import ReadingsStore
+    store = ReadingsStore(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="bad_car_id"):
+        store.ingest(snaps(spark, ['{"cars": [{"id": 1}]}', '{"cars": [{"id": null}]}']), 0, strict=True)
+    assert store.readings().count() == 0 and store.polls().count() == 0
+
+
+def test_stamp_gives_one_time_per_poll(spark):
+    from fleetscope.operators.snapshots import stamp_snapshots
+    at = datetime.datetime(2024, 1, 1, 9, 58, 12)
+    stamped = stamp_snapshots(snaps(spark, ['{"cars": [{"id": 1}, {"id": 2}]}']), at)
+    assert {r.timestamp for r in ingest_snapshots(stamped).collect()} == {at}
