@@ -10,7 +10,7 @@ import pytest
 
 from fleetscope import jobs, schema
 from fleetscope.duckdb_sql import statements
-from tests import ingest_reference as R
+from tests import ingest_rules as R
 from tests.compare import assert_same_rows
 
 
