@@ -77,14 +77,11 @@ def with_previous(df: DataFrame, key: str, ts: str, tie: str, cols,
         w = Window.partitionBy(key).orderBy(ts, tie)
         return df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carried])
     sliced = time_slices(df, key, ts, rows_per_slice)
-    order = F.struct(F.col(ts), F.col(tie))
-    last = (sliced.groupBy(key, _SLICE)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), order).alias("_last")))
+    order = order_key(ts, tie)
+    last = sliced.groupBy(key, _SLICE).agg(*[F.max_by(c, order).alias(c) for c in carried])
     nxt = F.lead(_SLICE).over(Window.partitionBy(key).orderBy(_SLICE))
     carry = (last.withColumn("_next", nxt).where(F.col("_next").isNotNull())
-             .select(key, F.col("_next").alias(_SLICE),
-                     *[F.col(f"_last.{c}").alias(c) for c in carried],
-                     F.lit(True).alias("_carry")))
+             .select(key, F.col("_next").alias(_SLICE), *carried, F.lit(True).alias("_carry")))
     rows = sliced.withColumn("_carry", F.lit(False))
     both = rows.unionByName(carry, allowMissingColumns=True)
     w = Window.partitionBy(key, _SLICE).orderBy(ts, tie)
