@@ -31,11 +31,11 @@ def stamp_snapshots(snapshots: DataFrame, at=None) -> DataFrame:
 
 
 def distinct_polls(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot_id.  Landed copies of a poll are identical, so
-    whole-row distinct removes them; it plans as a hash aggregate that
-    combines copies before the shuffle, where a keep-first by snapshot_id
-    would sort every body."""
-    return snapshots.distinct()
+    """One row per snapshot_id (landed copies of a poll are identical).
+    Keep-first by snapshot_id rather than a whole-row distinct: with every
+    column a grouping key, filters on the parsed body would be pushed below
+    the aggregate and the body parsed twice."""
+    return snapshots.dropDuplicates(["snapshot_id"])
 
 
 def _car_id(car):
