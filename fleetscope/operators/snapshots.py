@@ -60,6 +60,44 @@ def checked_polls(snapshots: DataFrame) -> DataFrame:
             .drop("_doc"))
 
 
+def staged_cars(snapshots: DataFrame) -> DataFrame:
+    """Distinct polls parsed once and exploded: one row per car element with
+    the poll's columns, ``pre_reason`` (the status, JSON and car-list rules)
+    and the projected reading columns; a poll without elements (rejected or
+    with an empty list) keeps one row with NULL ``pos``."""
+    polls = distinct_polls(snapshots)
+    doc = J.parse_complete(F.col("body"))
+    parsed = polls.select(*POLL_COLUMNS, doc.alias("_doc"))
+    parsed = parsed.select(*POLL_COLUMNS, F.try_variant_get("_doc", "$.cars", "array<variant>").alias("cars"),
+                           F.col("_doc").isNull().alias("_bad_json"))
+    pre = (F.when(F.col("status") >= 400, "http_error").when(F.col("_bad_json"), "bad_json")
+           .when(F.col("cars").isNull(), "no_cars"))
+    rows = parsed.select(*POLL_COLUMNS, pre.alias("pre_reason"),
+                         F.posexplode_outer(F.when(pre.isNull(), F.col("cars"))).alias("pos", "car"))
+    return project_cars(rows)
+
+
+def polls_from_staged(staged: DataFrame) -> DataFrame:
+    """Per poll: ``reason`` (NULL when accepted) and ``n_cars``, from staged
+    rows; a poll fails ``bad_car_id`` when an element has no usable id."""
+    per_poll = staged.groupBy(*POLL_COLUMNS, "pre_reason").agg(
+        F.count("pos").alias("_n"),
+        F.max((F.col("pos").isNotNull() & F.col("car_id").isNull()).cast("int")).alias("_bad"))
+    reason = F.coalesce(F.col("pre_reason"), F.when(F.col("_bad") == 1, F.lit("bad_car_id")))
+    return per_poll.select(*POLL_COLUMNS, reason.alias("reason"),
+                           F.when(reason.isNull(), F.col("_n")).cast("long").alias("n_cars"))
+
+
+def readings_from_staged(staged: DataFrame, offsets: DataFrame, high_water=0) -> DataFrame:
+    """Readings of the staged elements of accepted polls, numbered as in
+    :func:`readings_from_polls`."""
+    cars = staged.where(F.col("pos").isNotNull()).join(offsets.select("snapshot_id", "_offset"), "snapshot_id")
+    rid = F.lit(high_water).cast("long") + F.col("_offset") + F.col("pos") + F.lit(1)
+    return cars.select(
+        rid.alias("id"), F.col("polled_at").alias("timestamp"), "car_id", "lat", "lng", "location",
+        "zone_id", "model_id", "reg_plate", "side_number", "fuel", "range", "available", "last_update")
+
+
 def snapshot_rejects(checked: DataFrame) -> DataFrame:
     """Failing polls with the reason they failed."""
     return checked.where(F.col("reason").isNotNull()).select("snapshot_id", "zone", "polled_at", "status", "reason")

@@ -7,6 +7,11 @@ The readings store is a folder of Parquet tables partitioned by ingest batch::
                                  (NULL when accepted) and cars stored
     <root>/ids/batch=<n>/        the largest reading id after batch n
 
+Each batch parses its bodies once: distinct polls are exploded into a
+staging folder of projected car rows (``<root>/staging/batch=<n>``, removed
+when the batch is stored), and the poll log, ids and readings are computed
+from it without touching the bodies again.
+
 A batch overwrites only its own partitions, so rerunning it after a failure
 replaces its rows instead of adding more.  Reading ids continue from the
 largest id of earlier batches, and polls already stored by an earlier batch
@@ -18,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from fleetscope import schema
 from fleetscope.functions.json_fields import allow_repeated_keys
 from fleetscope.operators.ordering import running_before
-from fleetscope.operators.snapshots import POLL_COLUMNS, checked_polls, readings_from_polls
-from fleetscope.sources.storage import exists
+from fleetscope.operators.snapshots import (checked_polls, polls_from_staged, readings_from_polls,
+                                            readings_from_staged, staged_cars)
+from fleetscope.sources.storage import exists, remove_own
 
 ID_LOG = T.StructType([T.StructField("last_id", T.LongType())])
 
@@ -119,23 +125,28 @@ class ReadingsStore:
     def ingest(self, snapshots: DataFrame, batch_id: int, strict: bool = False) -> None:
         """Ingest one batch of landed snapshots: log every new poll with its
         reason, then append the readings of the accepted ones.  With
-        ``strict``, a batch holding any failing poll raises before anything
-        is written."""
+        ``strict``, a batch holding any failing poll raises before the
+        readings table or the poll log is written."""
         allow_repeated_keys(self.spark)
         allow_repeated_keys(snapshots.sparkSession)
         self.ensure()
         known = self.polls(before=batch_id).select("snapshot_id")
         fresh = snapshots.join(known, "snapshot_id", "left_anti")
-        checked = checked_polls(fresh)
+        staging = f"{self.root}/staging/batch={batch_id}"
+        staged_cars(fresh).drop("car").write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        polls = polls_from_staged(staged)
         if strict:
-            bad = checked.where(F.col("reason").isNotNull()).select("snapshot_id", "reason").limit(5).collect()
+            bad = polls.where(F.col("reason").isNotNull()).select("snapshot_id", "reason").limit(5).collect()
             if bad:
+                remove_own(self.spark, staging)
                 raise ValueError(f"batch {batch_id} holds failing polls: "
                                  + ", ".join(f"{r.snapshot_id} ({r.reason})" for r in bad))
-        self._write(checked.select(*POLL_COLUMNS, "reason", "n_cars"), self.polls_path, batch_id)
+        self._write(polls, self.polls_path, batch_id)
         logged = self.polls(only=batch_id)
         high_water = self.high_water(batch_id)
         stored = logged.agg(F.sum("n_cars")).first()[0] or 0
-        readings = readings_from_polls(checked, poll_offsets(logged), high_water)
+        readings = readings_from_staged(staged, poll_offsets(logged), high_water)
         self._write(readings.select(*schema.READING_COLUMNS), self.readings_path, batch_id)
         self._log_last_id(high_water + stored, batch_id)
+        remove_own(self.spark, staging)

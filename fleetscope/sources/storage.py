@@ -54,3 +54,11 @@ class VersionedTable:
 
     def commit(self, df, version: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={version}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created in the same run (never a path
+    taken from an argument, a setting or the data)."""
+    jpath, fs = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
