@@ -98,12 +98,11 @@ class ConsumptionEventTable:
                 .select(F.col("_e.car_id").alias("car_id"), "reading_id",
                         *[F.col(f"_e.{c}").alias(c) for c in ("consumption", "prev_ts", "curr_ts")]))
 
-    def _anchors_of_late_cars(self, earlier: DataFrame, late: DataFrame) -> DataFrame:
+    def _anchors_of_late_cars(self, earlier: DataFrame, late: DataFrame, first_new_ts) -> DataFrame:
         """Stored rows from the anchor on, for cars whose new readings fall
         before their stored tail.  The anchor is looked for within
         ``lookback_hours`` before the earliest late reading (a time filter the
         scan can prune on); cars whose anchor is older are scanned whole."""
-        first_new_ts = late.agg(F.min("_first_ts")).first()[0]
         lower = first_new_ts - datetime.timedelta(hours=self.lookback_hours)
         recent = earlier.where(F.col("timestamp") >= F.lit(lower)).join(
             late.select("car_id", "_first_new"), "car_id")
@@ -141,8 +140,9 @@ class ConsumptionEventTable:
         late = info.where(F.col("last_key") >= F.col("_first_new"))
         anchor_rows = in_order.select(*_COLS, F.col("last_key").alias("_anchor"))
         region = new.select(*_COLS, F.lit(None).cast("decimal(38,0)").alias("_anchor")).unionByName(anchor_rows)
-        if late.limit(1).count():
-            region = region.unionByName(self._anchors_of_late_cars(earlier, late))
+        n_late, first_late_ts = late.agg(F.count(F.lit(1)), F.min("_first_ts")).first()
+        if n_late:
+            region = region.unionByName(self._anchors_of_late_cars(earlier, late, first_late_ts))
         anchors = region.groupBy("car_id").agg(F.max("_anchor").alias("_a"))
         region = region.drop("_anchor").join(anchors, "car_id").withColumnRenamed("_a", "_anchor")
         self._write(self._touched(region), self.log_path, batch_id)
