@@ -37,27 +37,33 @@ def _checked(spark, base) -> DataFrame:
 # --- pairs and consumption -------------------------------------------------
 
 def reading_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Each reading with its car's previous reading; n readings give n-1 pairs."""
     return P.reading_pairs(_readings(spark, base))
 
 
 def consumption_events(spark: SparkSession, base: str) -> DataFrame:
+    """Every fuel consumption event of the fleet (drop over 0.1 after an available reading)."""
     return P.consumption_events(_readings(spark, base))
 
 
 def consumption_events_capped(spark: SparkSession, base: str) -> DataFrame:
+    """Consumption events of the first ten cars with more than one reading."""
     return C.consumption_events_capped(_readings(spark, base))
 
 
 def consumption_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row: cars with history, all events, capped events."""
     r = _readings(spark, base)
     return C.consumption_summary(r, P.consumption_events(r), C.consumption_events_capped(r))
 
 
 def first_drops(spark: SparkSession, base: str) -> DataFrame:
+    """The first five capped events by car, time and reading id."""
     return C.first_drops(C.consumption_events_capped(_readings(spark, base)))
 
 
 def consumption_report_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The fuel consumption report as numbered text lines."""
     r = _readings(spark, base)
     capped = C.consumption_events_capped(r)
     summary = C.consumption_summary(r, P.consumption_events(r), capped)
@@ -65,170 +71,210 @@ def consumption_report_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def watchlist_consumption(spark: SparkSession, base: str) -> DataFrame:
+    """Consumption events of the cars on the staff watchlist."""
     return C.for_watched_cars(P.consumption_events(_readings(spark, base)),
                               read_table(spark, base, "car_watchlist"))
 
 
 def car_consumption_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Events, fuel consumed and event time span per car."""
     return C.car_consumption_totals(P.consumption_events(_readings(spark, base)))
 
 
 def top_consuming_cars(spark: SparkSession, base: str) -> DataFrame:
+    """The ten cars that consumed the most fuel."""
     return C.top_consuming_cars(C.car_consumption_totals(P.consumption_events(_readings(spark, base))))
 
 
 def daily_fleet_consumption(spark: SparkSession, base: str) -> DataFrame:
+    """Fleet consumption per calendar day."""
     return C.daily_fleet_consumption(P.consumption_events(_readings(spark, base)))
 
 
 def consumption_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Consumption per car model of the later reading."""
     return C.consumption_by_model(_readings(spark, base))
 
 
 def refuel_events(spark: SparkSession, base: str) -> DataFrame:
+    """Rises in fuel of more than five points between consecutive readings."""
     return P.refuel_events(_readings(spark, base))
 
 
 def refuel_totals_by_car(spark: SparkSession, base: str) -> DataFrame:
+    """Refuels per car with fuel added and the last refuel time."""
     return C.refuel_totals_by_car(P.refuel_events(_readings(spark, base)))
 
 
 def unavailable_spells(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive readings in which a car could not be rented."""
     return P.unavailable_spells(_readings(spark, base))
 
 
 def location_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Moves between consecutive readings by normalized address text."""
     return P.location_changes(_readings(spark, base))
 
 
 # --- fleet statistics and histories ----------------------------------------
 
 def fleet_stats(spark: SparkSession, base: str) -> DataFrame:
+    """One row: readings, first and last time, distinct cars."""
     return FL.fleet_stats(_readings(spark, base))
 
 
 def latest_readings(spark: SparkSession, base: str) -> DataFrame:
+    """The five newest readings of the fleet with an availability label."""
     return FL.latest_readings(_readings(spark, base))
 
 
 def stats_report_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The fleet statistics report as numbered text lines."""
     return reports.stats_report_lines(_readings(spark, base))
 
 
 def car_history(spark: SparkSession, base: str, car_id: int = HISTORY_CAR) -> DataFrame:
+    """One car's fuel and availability over time, numbered oldest first."""
     return FL.car_history(_readings(spark, base), car_id)
 
 
 def cars_with_history(spark: SparkSession, base: str) -> DataFrame:
+    """Readings per car for cars with more than one reading."""
     return C.cars_with_history(_readings(spark, base))
 
 
 def watchlist_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Full histories of the watched cars, numbered per car."""
     return FL.watchlist_readings(_readings(spark, base), read_table(spark, base, "car_watchlist"))
 
 
 def watchlist_latest_state(spark: SparkSession, base: str) -> DataFrame:
+    """Every watched car with its listing counts and last reading."""
     return FL.watchlist_latest_state(_readings(spark, base), read_table(spark, base, "car_watchlist"))
 
 
 def fleet_availability_by_poll(spark: SparkSession, base: str) -> DataFrame:
+    """Readings, cars and available share per poll time."""
     return FL.fleet_availability_by_poll(_readings(spark, base))
 
 
 def hourly_availability_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Available share per reported zone and hour."""
     return FL.hourly_availability_by_zone(_readings(spark, base))
 
 
 def stale_cars(spark: SparkSession, base: str) -> DataFrame:
+    """Cars silent for more than a day before the newest reading."""
     return FL.stale_cars(_readings(spark, base))
 
 
 def car_activity_span(spark: SparkSession, base: str) -> DataFrame:
+    """Per car: readings, time span, available and fuel-less readings."""
     return FL.car_activity_span(_readings(spark, base))
 
 
 def repeated_listings(spark: SparkSession, base: str) -> DataFrame:
+    """Cars listed more than once in one poll, and whether copies differ."""
     return FL.repeated_listings(_readings(spark, base))
 
 
 def daily_reading_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Readings, cars and polls per day."""
     return FL.daily_reading_counts(_readings(spark, base))
 
 
 def zone_hourly_fleet_size(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct cars, polls and available cars per reported zone and hour."""
     return FL.zone_hourly_fleet_size(_readings(spark, base))
 
 
 def car_daily_utilization(spark: SparkSession, base: str) -> DataFrame:
+    """Share of unavailable readings per car and day."""
     return FL.car_daily_utilization(_readings(spark, base))
 
 
 def approx_unique_cars_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct cars per day from a HyperLogLog++ sketch."""
     return FL.approx_unique_cars_daily(_readings(spark, base))
 
 
 def approx_fuel_quantiles_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """10th, 50th and 90th percentile fuel per zone from a quantile sketch."""
     return FL.approx_fuel_quantiles_by_zone(_readings(spark, base))
 
 
 def range_fuel_fit_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares line of reported range on fuel per model."""
     return FL.range_fuel_fit_by_model(_readings(spark, base))
 
 
 # --- quality ---------------------------------------------------------------
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Readings stored after a reading of a later time."""
     return Q.late_arrivals(_readings(spark, base))
 
 
 def readings_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows failing each of eleven data-quality checks."""
     return Q.readings_quality_report(_readings(spark, base))
 
 
 def plate_history(spark: SparkSession, base: str) -> DataFrame:
+    """Normalized plates each car reported, with counts and time span."""
     return Q.plate_history(_readings(spark, base))
 
 
 def plates_shared_by_cars(spark: SparkSession, base: str) -> DataFrame:
+    """Normalized plates reported for two or more cars."""
     return Q.plates_shared_by_cars(_readings(spark, base))
 
 
 def parsed_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric coordinates from the text ones, NULL where unusable."""
     return Q.parsed_positions(_readings(spark, base))
 
 
 def timestamp_text(spark: SparkSession, base: str) -> DataFrame:
+    """Each reading's time as the collector's ISO text."""
     return Q.timestamp_text(_readings(spark, base))
 
 
 # --- snapshots -------------------------------------------------------------
 
 def snapshot_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Polls that fail validation, with the first failing rule."""
     return S.snapshot_rejects(_checked(spark, base))
 
 
 def snapshot_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Cars retrieved and stored per accepted poll."""
     return S.snapshot_receipts(_checked(spark, base))
 
 
 def explode_cars(spark: SparkSession, base: str) -> DataFrame:
+    """One row per car-list element of each usable poll, with its position and JSON."""
     allow_repeated_keys(spark)
     return S.explode_cars(read_table(spark, base, "snapshots"))
 
 
 def zone_reported_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Cars whose reported zone differs from the polled zone."""
     return S.zone_reported_mismatch(_checked(spark, base))
 
 
 def repeated_snapshot_bodies(spark: SparkSession, base: str) -> DataFrame:
+    """Polls whose body repeats an earlier poll's body verbatim."""
     return S.repeated_snapshot_bodies(_checked(spark, base))
 
 
 def snapshot_poll_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Holes of more than twenty minutes in each zone's accepted polls."""
     return S.snapshot_poll_gaps(_checked(spark, base))
 
 
 def poll_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per scheduled request: snapshots landed, accepted, and whether any landed."""
     return S.poll_coverage(read_table(spark, base, "poll_requests"), _checked(spark, base))
 
 
@@ -261,6 +307,7 @@ def snapshot_consumption_events(spark: SparkSession, base: str) -> DataFrame:
 # --- layout and state ------------------------------------------------------
 
 def cluster_readings(spark: SparkSession, base: str) -> DataFrame:
+    """A copy of the readings clustered by car and time, read back."""
     path = new_work_dir(spark, "clustered")
     write_clustered(_readings(spark, base), path)
     return read_clustered(spark, path)
