@@ -168,3 +168,10 @@ def test_collector_with_made_up_service(spark, tmp_path):
     ids = [r.snapshot_id for r in snaps.collect()]
     assert ids == sorted(set(ids))
     assert ingest_snapshots(snaps).count() == 6
+
+
+def test_http_transport_reports_failed_connections():
+    from fleetscope.sources.collector import HttpTransport
+    # nothing listens on this local port, so the connection is refused
+    got = HttpTransport("http://127.0.0.1:9", timeout=2)(pd.DataFrame({"request_id": [1], "zone": [1]}))
+    assert list(got["status"]) == [599] and got["body"].isna().all()
