@@ -29,9 +29,13 @@ def _readings(spark, base) -> DataFrame:
     return read_table(spark, base, "car_readings")
 
 
-def _checked(spark, base) -> DataFrame:
+def _snapshots(spark, base) -> DataFrame:
     allow_repeated_keys(spark)
-    return S.checked_polls(read_table(spark, base, "snapshots"))
+    return read_table(spark, base, "snapshots")
+
+
+def _summary(spark, base) -> DataFrame:
+    return S.poll_summary(_snapshots(spark, base))
 
 
 # --- pairs and consumption -------------------------------------------------
@@ -244,12 +248,12 @@ def timestamp_text(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshot_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Polls that fail validation, with the first failing rule."""
-    return S.snapshot_rejects(_checked(spark, base))
+    return S.snapshot_rejects(_summary(spark, base))
 
 
 def snapshot_receipts(spark: SparkSession, base: str) -> DataFrame:
     """Cars retrieved and stored per accepted poll."""
-    return S.snapshot_receipts(_checked(spark, base))
+    return S.snapshot_receipts(_summary(spark, base))
 
 
 def explode_cars(spark: SparkSession, base: str) -> DataFrame:
@@ -260,22 +264,23 @@ def explode_cars(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_reported_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Cars whose reported zone differs from the polled zone."""
-    return S.zone_reported_mismatch(_checked(spark, base))
+    staged = S.staged_cars(_snapshots(spark, base))
+    return S.zone_reported_mismatch(staged, S.polls_from_staged(staged))
 
 
 def repeated_snapshot_bodies(spark: SparkSession, base: str) -> DataFrame:
     """Polls whose body repeats an earlier poll's body verbatim."""
-    return S.repeated_snapshot_bodies(_checked(spark, base))
+    return S.repeated_snapshot_bodies(_snapshots(spark, base), _summary(spark, base))
 
 
 def snapshot_poll_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Holes of more than twenty minutes in each zone's accepted polls."""
-    return S.snapshot_poll_gaps(_checked(spark, base))
+    return S.snapshot_poll_gaps(_summary(spark, base))
 
 
 def poll_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per scheduled request: snapshots landed, accepted, and whether any landed."""
-    return S.poll_coverage(read_table(spark, base, "poll_requests"), _checked(spark, base))
+    return S.poll_coverage(read_table(spark, base, "poll_requests"), _summary(spark, base))
 
 
 def ingest_snapshots(spark: SparkSession, base: str) -> DataFrame:

@@ -98,6 +98,12 @@ def readings_from_staged(staged: DataFrame, offsets: DataFrame, high_water=0) ->
         "zone_id", "model_id", "reg_plate", "side_number", "fuel", "range", "available", "last_update")
 
 
+def poll_summary(snapshots: DataFrame) -> DataFrame:
+    """Per distinct poll: its columns, ``reason`` and ``n_cars``, computed from
+    the exploded car list with generated code (no per-element lambda)."""
+    return polls_from_staged(staged_cars(snapshots))
+
+
 def snapshot_rejects(checked: DataFrame) -> DataFrame:
     """Failing polls with the reason they failed."""
     return checked.where(F.col("reason").isNotNull()).select("snapshot_id", "zone", "polled_at", "status", "reason")
@@ -156,24 +162,21 @@ def readings_from_polls(checked: DataFrame, offsets: DataFrame, high_water=0) ->
         "zone_id", "model_id", "reg_plate", "side_number", "fuel", "range", "available", "last_update")
 
 
-def zone_reported_mismatch(checked: DataFrame) -> DataFrame:
-    """Cars whose reported zone differs from the polled zone."""
-    cars = accepted_cars(checked)
-    zone = J.field(F.col("car"), "zoneId")
-    staged = cars.select("snapshot_id", "pos", "zone", "car", zone.alias("_z")) \
-        .select("*", J.kind(F.col("_z")).alias("_kz"))
-    out = staged.select("snapshot_id", F.col("pos").cast("int").alias("pos"),
-                        _car_id(F.col("car")).alias("car_id"), "zone",
-                        J.as_integer(F.col("_z"), F.col("_kz")).alias("zone_id"))
-    return out.where(F.col("zone_id").isNotNull() & (F.col("zone_id") != F.col("zone")))
+def zone_reported_mismatch(staged: DataFrame, summary: DataFrame) -> DataFrame:
+    """Cars of accepted polls whose reported zone differs from the polled zone."""
+    accepted = summary.where(F.col("reason").isNull()).select("snapshot_id")
+    cars = staged.where(F.col("pos").isNotNull()).join(accepted, "snapshot_id", "left_semi")
+    return (cars.where(F.col("zone_id").isNotNull() & (F.col("zone_id") != F.col("zone")))
+            .select("snapshot_id", F.col("pos").cast("int").alias("pos"), "car_id", "zone", "zone_id"))
 
 
-def repeated_snapshot_bodies(checked: DataFrame) -> DataFrame:
+def repeated_snapshot_bodies(snapshots: DataFrame, summary: DataFrame) -> DataFrame:
     """Accepted polls with cars whose body repeats, character for character,
     the body of a smaller snapshot_id.  Bodies are grouped by their SHA-256
     digest and length, so only digests are shuffled; the candidate's body is
     then compared with the first body of its group."""
-    polls = (checked.where(F.col("reason").isNull() & (F.col("n_cars") > 0))
+    usable = summary.where(F.col("reason").isNull() & (F.col("n_cars") > 0)).select("snapshot_id")
+    polls = (distinct_polls(snapshots).join(usable, "snapshot_id", "left_semi")
              .select("snapshot_id", "zone", "polled_at", "body",
                      F.sha2("body", 256).alias("_digest"), F.length("body").alias("_len")))
     firsts = polls.groupBy("_digest", "_len").agg(F.min("snapshot_id").alias("first_snapshot_id"))
