@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from fleetscope import schema
 from fleetscope.functions.json_fields import allow_repeated_keys
 from fleetscope.operators.ordering import running_before
-from fleetscope.operators.snapshots import (checked_polls, polls_from_staged, readings_from_polls,
-                                            readings_from_staged, staged_cars)
+from fleetscope.operators.snapshots import polls_from_staged, readings_from_staged, staged_cars
 from fleetscope.sources.storage import exists, remove_own
 
 ID_LOG = T.StructType([T.StructField("last_id", T.LongType())])
@@ -56,8 +55,8 @@ def ingest_snapshots(snapshots: DataFrame, high_water: int = 0) -> DataFrame:
     """Readings of the accepted polls, numbered from ``high_water + 1`` by
     snapshot_id, then position in the car list."""
     allow_repeated_keys(snapshots.sparkSession)
-    checked = checked_polls(snapshots)
-    return readings_from_polls(checked, poll_offsets(checked), high_water)
+    staged = staged_cars(snapshots)
+    return readings_from_staged(staged, poll_offsets(polls_from_staged(staged)), high_water)
 
 
 class ReadingsStore:

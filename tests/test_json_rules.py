@@ -6,7 +6,7 @@ import json
 import pytest
 
 from fleetscope import schema
-from fleetscope.operators.snapshots import checked_polls
+from fleetscope.operators.snapshots import checked_polls, poll_summary
 from fleetscope.plans.ingest import ingest_snapshots
 from fleetscope.functions.json_fields import allow_repeated_keys
 
@@ -72,8 +72,9 @@ def test_repeated_key_takes_last_value(spark):
     (' {"cars": [{"id": 4077.0}]} \n', None),
 ])
 def test_rejection_reasons(spark, body, reason):
-    r = checked_polls(snaps(spark, [body])).first()
-    assert r.reason == reason
+    polls = snaps(spark, [body])
+    assert checked_polls(polls).first().reason == reason
+    assert poll_summary(polls).first().reason == reason
 
 
 def test_whole_poll_rejected_and_ids_continue(spark):
