@@ -5,7 +5,7 @@ order.  Repeated listings and unavailable readings are ordinary members, so
 pairs are formed first and filtered afterwards.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetscope.functions.text import location_key_ascii, nfc
 from fleetscope.operators.ordering import ROWS_PER_SLICE, order_key, with_previous, with_sequence
@@ -32,15 +32,20 @@ def reading_pairs(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
                     "prev_available", F.col("available").alias("curr_available"))
 
 
-def fuel_drops(pairs: DataFrame, min_drop: float = 0.1) -> DataFrame:
-    """Pairs whose earlier reading was available and whose fuel fell by
-    strictly more than ``min_drop`` points, in binary double arithmetic.  A
-    NULL fuel on either side gives no event; the later availability is not
-    looked at."""
+def drop_amount(min_drop: float = 0.1) -> Column:
+    """The fuel consumed over a pair, or NULL when the pair is no event: the
+    earlier reading was available, both fuels are known, and the fall,
+    computed in binary double, is strictly greater than ``min_drop``.  The
+    later availability is not looked at."""
     drop = F.col("prev_fuel") - F.col("curr_fuel")
-    return (pairs.where(F.col("prev_available") & F.col("prev_fuel").isNotNull()
-                        & F.col("curr_fuel").isNotNull() & (drop > F.lit(min_drop)))
-            .withColumn("consumption", drop))
+    is_event = (F.col("prev_available") & F.col("prev_fuel").isNotNull() & F.col("curr_fuel").isNotNull()
+                & (drop > F.lit(min_drop)))
+    return F.when(is_event, drop)
+
+
+def fuel_drops(pairs: DataFrame, min_drop: float = 0.1) -> DataFrame:
+    """Pairs that are consumption events, with ``consumption``."""
+    return pairs.withColumn("consumption", drop_amount(min_drop)).where(F.col("consumption").isNotNull())
 
 
 def consumption_events(readings: DataFrame, min_drop: float = 0.1,

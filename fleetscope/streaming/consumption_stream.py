@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope import schema
 from fleetscope.operators.ordering import ROWS_PER_SLICE, order_key, with_previous
-from fleetscope.operators.pairs import fuel_drops
+from fleetscope.operators.pairs import drop_amount
 from fleetscope.sources.storage import VersionedTable, exists
 
 HISTORY = T.StructType([schema.READINGS[c] for c in ("id", "timestamp", "car_id", "fuel", "available")]
@@ -167,9 +167,8 @@ class ConsumptionEventTable:
         p = p.select("car_id", F.col("id").alias("reading_id"), F.col("prev_timestamp").alias("prev_ts"),
                      F.col("timestamp").alias("curr_ts"), "prev_fuel", F.col("fuel").alias("curr_fuel"),
                      "prev_available", "prev_id")
-        drops = fuel_drops(p, self.min_drop).select("reading_id", "consumption")
         has = F.col("consumption").isNotNull()
-        return (p.join(drops, "reading_id", "left")
+        return (p.withColumn("consumption", drop_amount(self.min_drop))
                 .select("reading_id", "car_id", has.alias("has_event"), "consumption",
                         F.when(has, F.col("prev_ts")).alias("prev_ts"), F.when(has, F.col("curr_ts")).alias("curr_ts")))
 
