@@ -92,11 +92,9 @@ class ConsumptionEventTable:
     def events(self) -> DataFrame:
         """Current consumption events: the newest log entry of each reading."""
         log = self._read(self.log_path, EVENT_LOG)
-        fields = [c for c in EVENT_LOG.fieldNames() if c != "reading_id"]
-        newest = log.groupBy("reading_id").agg(F.max_by(F.struct(*fields), "batch").alias("_e"))
-        return (newest.where(F.col("_e.has_event"))
-                .select(F.col("_e.car_id").alias("car_id"), "reading_id",
-                        *[F.col(f"_e.{c}").alias(c) for c in ("consumption", "prev_ts", "curr_ts")]))
+        fields = ("car_id", "has_event", "consumption", "prev_ts", "curr_ts")
+        newest = log.groupBy("reading_id").agg(*[F.max_by(c, "batch").alias(c) for c in fields])
+        return newest.where(F.col("has_event")).select("car_id", "reading_id", "consumption", "prev_ts", "curr_ts")
 
     def _anchors_of_late_cars(self, earlier: DataFrame, late: DataFrame, first_new_ts) -> DataFrame:
         """Stored rows from the anchor on, for cars whose new readings fall
@@ -149,16 +147,14 @@ class ConsumptionEventTable:
         self._update_tails(tails, new, batch_id)
 
     def _update_tails(self, tails: DataFrame, new: DataFrame, batch_id: int) -> None:
-        per_car = new.groupBy("car_id").agg(
+        carried = ("timestamp", "id", "fuel", "available")
+        fresh = new.groupBy("car_id").agg(
             F.min(order_key()).alias("first_key"), F.max(order_key()).alias("last_key"),
-            F.max_by(F.struct(*[c for c in _COLS if c != "car_id"]), order_key()).alias("_t"))
-        fresh = per_car.select("car_id", "first_key", "last_key", *[F.col(f"_t.{c}").alias(c)
-                                                                   for c in _COLS if c != "car_id"])
-        both = tails.unionByName(fresh)
-        merged = both.groupBy("car_id").agg(
+            *[F.max_by(c, order_key()).alias(c) for c in carried])
+        merged = tails.unionByName(fresh).groupBy("car_id").agg(
             F.min("first_key").alias("first_key"), F.max("last_key").alias("last_key"),
-            F.max_by(F.struct("timestamp", "id", "fuel", "available"), "last_key").alias("_t"))
-        self.tails.commit(merged.select("car_id", "first_key", "last_key", "_t.*"), batch_id)
+            *[F.max_by(c, "last_key").alias(c) for c in carried])
+        self.tails.commit(merged, batch_id)
 
     def _touched(self, region: DataFrame) -> DataFrame:
         """Event state of every region reading after its car's anchor."""
