@@ -89,8 +89,11 @@ def polls_from_staged(staged: DataFrame) -> DataFrame:
 
 
 def readings_from_staged(staged: DataFrame, offsets: DataFrame, high_water=0) -> DataFrame:
-    """Readings of the staged elements of accepted polls, numbered as in
-    :func:`readings_from_polls`."""
+    """Readings of the staged elements of accepted polls.  ``offsets`` holds
+    per accepted snapshot_id the number of cars of accepted polls with a
+    smaller snapshot_id (``_offset``); the reading id is
+    ``high_water + _offset + position + 1``, so ids follow snapshot_id, then
+    position in the car list."""
     cars = staged.where(F.col("pos").isNotNull()).join(offsets.select("snapshot_id", "_offset"), "snapshot_id")
     rid = F.lit(high_water).cast("long") + F.col("_offset") + F.col("pos") + F.lit(1)
     return cars.select(
@@ -143,25 +146,6 @@ def project_cars(cars: DataFrame) -> DataFrame:
     return staged.select(*rest, *out)
 
 
-def accepted_cars(checked: DataFrame) -> DataFrame:
-    """Exploded elements of accepted polls with their poll columns and position."""
-    return (checked.where(F.col("reason").isNull())
-            .select(*POLL_COLUMNS, F.posexplode("cars").alias("pos", "car")))
-
-
-def readings_from_polls(checked: DataFrame, offsets: DataFrame, high_water=0) -> DataFrame:
-    """Readings of the accepted polls in ``checked``.  ``offsets`` holds per
-    accepted snapshot_id the number of cars of accepted polls with a smaller
-    snapshot_id (``_offset``); the reading id is
-    ``high_water + _offset + position + 1``."""
-    cars = project_cars(accepted_cars(checked))
-    with_offset = cars.join(offsets.select("snapshot_id", "_offset"), "snapshot_id")
-    rid = F.lit(high_water).cast("long") + F.col("_offset") + F.col("pos") + F.lit(1)
-    return with_offset.select(
-        rid.alias("id"), F.col("polled_at").alias("timestamp"), "car_id", "lat", "lng", "location",
-        "zone_id", "model_id", "reg_plate", "side_number", "fuel", "range", "available", "last_update")
-
-
 def zone_reported_mismatch(staged: DataFrame, summary: DataFrame) -> DataFrame:
     """Cars of accepted polls whose reported zone differs from the polled zone."""
     accepted = summary.where(F.col("reason").isNull()).select("snapshot_id")
