@@ -175,3 +175,17 @@ def test_http_transport_reports_failed_connections():
     # nothing listens on this local port, so the connection is refused
     got = HttpTransport("http://127.0.0.1:9", timeout=2)(pd.DataFrame({"request_id": [1], "zone": [1]}))
     assert list(got["status"]) == [599] and got["body"].isna().all()
+
+
+def test_ingest_stream_on_a_schedule(spark, tmp_path):
+    rows = _snapshot_rows(12, seed=4)
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(rows, schema.SNAPSHOTS).coalesce(1).write.parquet(landing)
+    root = str(tmp_path / "store")
+    q = start_snapshot_ingest(spark, landing, root, str(tmp_path / "cp"), interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    expected = sorted(map(tuple, ingest_snapshots(spark.createDataFrame(rows, schema.SNAPSHOTS)).collect()))
+    assert sorted(map(tuple, ReadingsStore(spark, root).readings().collect())) == expected
