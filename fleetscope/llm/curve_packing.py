@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -47,10 +48,10 @@ def encoded(tokenizer_path: str, end_id: int):
     @F.pandas_udf(kind)
     def encode(texts: pd.Series) -> pd.DataFrame:
         tokenizer = word_tokenizer(tokenizer_path)
-        end = np.array([end_id], tokenizer.dtype).tobytes()
-        ids = [x + end for k in range(0, len(texts), 256) for x in tokenizer.encode(texts[k:k + 256].tolist())]
-        return pd.DataFrame({"ids": ids, "width": len(end), "n": [len(x) // len(end) for x in ids],
-                             "at": [project(np.frombuffer(x, tokenizer.dtype)) for x in ids]})
+        ids = [run[a:b] for run, starts in tokenizer.encode(pa.array(texts, pa.string()), end_id)
+               for a, b in zip(starts.tolist(), starts[1:].tolist())]
+        return pd.DataFrame({"ids": [x.tobytes() for x in ids], "width": np.dtype(tokenizer.dtype).itemsize,
+                             "n": [len(x) for x in ids], "at": [project(x) for x in ids]})
 
     return encode
 

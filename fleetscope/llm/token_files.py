@@ -42,8 +42,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
 
     def write(batches):
         tokenizer = word_tokenizer(tokenizer_path)
-        end = np.array([end_id], tokenizer.dtype).tobytes()
-        width = len(end)
+        width = np.dtype(tokenizer.dtype).itemsize
         files, lengths, ids = None, [], []
         for batch in batches:
             if not batch.num_rows:
@@ -54,20 +53,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
                 part = TaskContext.get().partitionId()
                 path = f"{root}/{part:06d}-{uuid.uuid4().hex}"
                 files = store.open_output_stream(f"{path}.ids")
-            for row in range(0, batch.num_rows, 256):
-                encoded = tokenizer.encode(batch.column("text").slice(row, 256).to_pylist())
-                files.write(end.join([*encoded, b""]))
-                lengths += [len(x) // width + 1 for x in encoded]
+            for run, starts in tokenizer.encode(batch.column("text"), end_id):
+                files.write(run.tobytes())
+                lengths.append(np.diff(starts))
             ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
         if files is not None:
             files.close()
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("<i8")
+            offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype("<i8")
             for suffix, values in (("offsets", offsets), ("docs", np.concatenate(ids).astype("<i8"))):
                 with store.open_output_stream(f"{path}.{suffix}") as out:
                     out.write(values.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([path]), pa.array([width], pa.int32()),
-                 pa.array([len(lengths)]), pa.array([int(offsets[-1])])],
+                 pa.array([len(offsets) - 1]), pa.array([int(offsets[-1])])],
                 names=["part", "path", "width", "docs", "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

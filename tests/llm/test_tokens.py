@@ -5,10 +5,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetscope.llm import queries
+from fleetscope.llm import queries, token_ids
 from fleetscope.llm.curve_packing import hilbert_key, pack, sequence_starts
 from fleetscope.llm.token_files import read_token_files, write_token_files
 from fleetscope.llm.token_ids import default_tokenizer, word_tokenizer
@@ -20,11 +21,12 @@ def plain_ids(text, end):
     return np.array([*ids, end], "<u4")
 
 
-def test_word_memo_equals_whole_texts(data_dir, spark):
+def test_word_memo_equals_whole_texts(data_dir, spark, monkeypatch):
     texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()] + ODD_TEXTS
     tokenizer = word_tokenizer(default_tokenizer())
-    for text, ids in zip(texts, tokenizer.encode(texts)):
-        assert np.frombuffer(ids, tokenizer.dtype).tolist() == plain_ids(text, 0)[:-1].tolist()
+    monkeypatch.setattr(token_ids, "CHUNK", 20_000)
+    runs = [run[a:b].tolist() for run, starts in tokenizer.encode(pa.array(texts), 7) for a, b in zip(starts, starts[1:])]
+    assert runs == [plain_ids(text, 7).tolist() for text in texts]
 
 
 def test_token_files_round_trip(odd_docs, tmp_path):
