@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 #: Words remembered by one Python worker; the memo starts anew beyond it.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 400_000
 #: Bytes of text encoded at once.
 CHUNK = 4 << 20
 #: Stands between new words while they are encoded together.  It is one token,
