@@ -22,7 +22,7 @@ from fleetscope.llm.tables import staged
 #: Words clustered one by one, groups of rarer words by their endings, and classes.
 CLUSTERED, ENDINGS, CLASSES = 600, 64, 40
 #: Words whose counts every task holds, and the longest such word in bytes.
-COMMON, LONGEST = 200_000, 64
+COMMON, LONGEST = 100_000, 64
 #: Passes of the exchange over all words, at most.
 EXCHANGES = 8
 #: Distinct words that a task gathers before it hands their counts on.
@@ -67,6 +67,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word", "ending").agg(F.sum("n").alias("n")))
 
 
+def frequent_words(counts: DataFrame) -> dict:
+    """At most ``COMMON`` words with their counts, most frequent first.  Words
+    are counted by eighths of a power of two of their frequency, and as many of
+    these steps are taken as fit, so no task sends more than it must."""
+    short = counts.where(F.octet_length("word") <= LONGEST).withColumn("step", F.floor(8 * F.log2("n")).cast("int"))
+    sizes = sorted(((r.step, r["count"]) for r in short.groupBy("step").count().collect()), reverse=True)
+    least, total = np.iinfo("int32").max, 0
+    for step, size in sizes:
+        total += size
+        if total > COMMON:
+            break
+        least = step
+    found = short.where(F.col("step") >= least).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return {w.encode(): n for w, n in zip(found["word"].to_pylist(), found["n"].to_pylist())}
+
+
 class Units(dict):
     """Number of each clustered word; other words have that of their ending."""
 
@@ -100,9 +116,9 @@ def unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype("int32")), pa.array(pairs[seen])], names=["pair", "n"])
 
     found = (texts.select("text").mapInArrow(count, "pair int, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     out = np.zeros(size * size)
-    out[found["pair"].to_numpy(int)] = found["n"]
+    out[found["pair"].to_numpy()] = found["n"].to_numpy()
     return out.reshape(size, size)
 
 
@@ -159,9 +175,7 @@ class ClassModel:
         totals = self.counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()
         self.tokens = sum(r.n for r in totals)
         self.kinds = sum(r.kinds for r in totals)
-        common = (self.counts.where(F.octet_length("word") <= LONGEST)
-                  .orderBy(F.desc("n"), "word").limit(COMMON).select("word", "n").collect())
-        self.common = {r.word.encode(): r.n for r in common}
+        self.common = frequent_words(self.counts)
         self.units = Units([w for w in self.common if w][:CLUSTERED])
         pairs = unit_pairs(texts, self.units)
         self.classes = exchange_clusters(pairs, CLASSES)
