@@ -8,6 +8,7 @@ language that codes it in the fewest bits.
 """
 
 import re
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -15,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from fleetscope.llm.tables import place
+
 #: Longest context in bytes.
 ORDER = 3
-#: Documents of each language that the trees are counted on, by lowest hash of the text.
+#: Documents of each language that the trees are counted on, about this many, drawn by their ids.
 TRAINING_DOCS = 2000
 #: Contexts of full length that are kept, by frequency; rarer ones use shorter contexts.
 CONTEXTS = 16_000
@@ -60,6 +63,7 @@ class ContextTrees:
     length of a byte there in every language."""
 
     def __init__(self, counts: dict):
+        self.counts, self.key = counts, uuid.uuid4().hex
         self.langs = sorted(counts)
         contexts, n = self._frequent(counts)
         levels = [np.zeros(1, np.int64)] + [np.unique(contexts & ((1 << 8 * k) - 1)) for k in range(1, ORDER + 1)]
@@ -72,6 +76,9 @@ class ContextTrees:
             table = self.nodes.reshape(-1, 1 << 8 * k)
             table[:, levels[k]] = starts[k] + np.arange(len(levels[k]))
 
+    def __reduce__(self):
+        return rebuilt_trees, (self.key, self.counts)  # a few megabytes; the tables hold far more
+
     @staticmethod
     def _frequent(counts: dict) -> tuple:
         grams = np.concatenate([g for g, _ in counts.values()])
@@ -128,19 +135,30 @@ class ContextTrees:
         return self.bits.reshape(-1, len(self.langs))[self.nodes[context].astype(np.int32) << 8 | b[ORDER:]]
 
 
+_last_trees = {}
+
+
+def rebuilt_trees(key: str, counts: dict) -> ContextTrees:
+    """Trees from their counts, built once in each Python worker."""
+    if key not in _last_trees:
+        _last_trees.clear()
+        _last_trees[key] = ContextTrees(counts)
+    return _last_trees[key]
+
+
 def learn_trees(docs: DataFrame) -> ContextTrees:
-    """Trees from labelled ``docs`` (text, lang).  Rows without text or label
-    teach nothing.  ``TRAINING_DOCS`` bounds what is read for each language, and
-    the counts that reach the driver: a few hundred thousand byte runs."""
-    rows = (docs.where("lang is not null and length(text) > 0")
-            .select("lang", "text", F.xxhash64("text").alias("order")))
-    langs = [r[0] for r in rows.select("lang").distinct().collect()]
-    counts = {}
-    for lang in langs:
-        sample = rows.where(F.col("lang") == lang).orderBy("order").limit(TRAINING_DOCS)
-        found = context_counts(sample.select("lang", "text")).toPandas()
-        counts[lang] = found["gram"].to_numpy(), found["n"].to_numpy(float)
-    return ContextTrees(counts) if counts else None
+    """Trees from labelled ``docs`` (doc_id, text, lang).  Rows without text or
+    label teach nothing.  ``TRAINING_DOCS`` bounds what is read for each
+    language, and so the counts that reach the driver."""
+    rows = docs.where("lang is not null and length(text) > 0").select("doc_id", "lang", "text")
+    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not sizes:
+        return None
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, TRAINING_DOCS / n)])
+    sample = rows.where(place(F.coalesce("doc_id", F.lit(0))) < share[F.col("lang")])
+    found = context_counts(sample.select("lang", "text")).toArrow().to_pandas()
+    return ContextTrees({lang: (f["gram"].to_numpy(np.uint32).astype(np.int64), f["n"].to_numpy(float))
+                         for lang, f in found.groupby("lang")}) if len(found) else None
 
 
 def language(trees: ContextTrees):

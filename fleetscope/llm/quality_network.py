@@ -11,10 +11,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType
 
+from fleetscope.llm.tables import place
+
 #: Bytes that a filter sees, number of filters, and bytes by which chunks advance.
 WIDTH, FILTERS, CHUNK = 8, 16, 256
-#: Labelled documents for training, by lowest hash of the text, at most this many of each class.
-TRAINING_DOCS = 1500
+#: Labelled documents for training, about this many, drawn by their ids.
+TRAINING_DOCS = 3000
 #: Longer training texts are learned from in this many chunks, drawn from all of the text.
 TRAINING_CHUNKS = 12
 EPOCHS, RATE, DECAY = 12, 0.02, 1e-5
@@ -120,16 +122,19 @@ class QualityNetwork:
         return np.lib.stride_tricks.sliding_window_view(data, WIDTH)[at]
 
 
-def train_network(labelled: DataFrame) -> QualityNetwork:
-    """A network from ``labelled`` (text, quality: 1 good, 0 bad).  The sample
-    is bounded by ``TRAINING_DOCS`` and keeps the classes' own shares.  Without
-    labels the network is untrained and says 0.5 of every text."""
-    rows = labelled.where("quality in (0, 1)").select(
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("quality").cast("int").alias("quality"))
-    sample = rows.orderBy(F.xxhash64("text")).limit(2 * TRAINING_DOCS).collect()
+def train_network(docs: DataFrame, labels: DataFrame) -> QualityNetwork:
+    """A network from ``labels`` (doc_id, quality: 1 good, 0 bad) of ``docs``
+    (doc_id, text).  About ``TRAINING_DOCS`` labels are drawn first, so only
+    texts that are learned from leave their tasks.  Without labels the network
+    is untrained and says 0.5 of every text."""
+    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    drawn = known.where(place(F.col("doc_id")) < TRAINING_DOCS / max(1, known.count())).limit(2 * TRAINING_DOCS)
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    sample = (docs.select("doc_id", text).join(F.broadcast(drawn), "doc_id").select("text", "quality")
+              .limit(2 * TRAINING_DOCS).toArrow().sort_by([("text", "ascending"), ("quality", "ascending")]))
     network = QualityNetwork()
-    if sample:
-        network.train([r.text.encode() for r in sample], [r.quality for r in sample])
+    if len(sample):
+        network.train([t.encode() for t in sample["text"].to_pylist()], sample["quality"].to_pylist())
     else:
         network.weights[:] = 0
     return network
@@ -151,6 +156,5 @@ def quality(network: QualityNetwork):
 def score_quality(docs: DataFrame, labels: DataFrame, training: Column) -> DataFrame:
     """``docs`` with ``quality_score``; learns from those labels (doc_id,
     quality) for whose doc_id ``training`` holds.  Other columns stay."""
-    known = labels.where(training).select("doc_id", F.col("quality").alias("quality"))
-    network = train_network(docs.select("doc_id", "text").join(known, "doc_id"))
+    network = train_network(docs, labels.where(training))
     return docs.withColumn("quality_score", quality(network)(F.col("text").cast("string")))

@@ -24,3 +24,9 @@ def fold(doc_id: Column, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``folds``.  A
     null id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def place(key: Column) -> Column:
+    """A number from 0 to 1 that a key always gets, for samples that need no
+    sorting: of n rows, about k have a place below k / n."""
+    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / (1 << 30)
