@@ -20,8 +20,7 @@ from fleetscope.llm.token_ids import default_tokenizer
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rejects documents that the quality network scores below ``LEAST_QUALITY``."""
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    network = train_network(docs.select("doc_id", "text").join(labels, "doc_id"))
+    network = train_network(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(quality(network)(F.col("text").cast("string")) >= LEAST_QUALITY)
 
 
