@@ -8,7 +8,7 @@ from pyspark.sql import Column, functions as F, types as T
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return
 _ASCII_BLANK = "[ \\t\\n\\x0B\\f\\r]"
 # a plain decimal: optional sign, digits, optional point followed by digits
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # every white-space character Python's str.isspace() accepts
 _ANY_BLANK = "[\\s\\p{IsWhite_Space}\\x1C-\\x1F]"
 

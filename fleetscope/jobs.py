@@ -142,6 +142,11 @@ def car_history(spark: SparkSession, base: str, car_id: int = HISTORY_CAR) -> Da
     return FL.car_history(_readings(spark, base), car_id)
 
 
+def car_history_lines(spark: SparkSession, base: str, car_id: int = HISTORY_CAR) -> DataFrame:
+    """One car's history as text lines."""
+    return reports.car_history_lines(_readings(spark, base), car_id)
+
+
 def cars_with_history(spark: SparkSession, base: str) -> DataFrame:
     """Readings per car for cars with more than one reading."""
     return C.cars_with_history(_readings(spark, base))

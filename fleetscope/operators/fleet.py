@@ -121,9 +121,8 @@ def latest_per_car(readings: DataFrame) -> DataFrame:
 
 def stale_cars(readings: DataFrame, gap_hours: float = 24.0) -> DataFrame:
     """Cars whose last reading is more than ``gap_hours`` before the newest
-    reading of the table.  The newest time is taken over the per-car table,
-    which has one row per car."""
-    newest = F.max("last_ts").over(Window.partitionBy())
+    reading of the table, which a scalar subquery finds."""
+    newest = readings.agg(F.max("timestamp")).scalar()
     hours = micros_between(F.col("last_ts"), F.col("_newest")) / F.lit(3.6e9)
     return (last_ids(readings).select("car_id", "last_ts", "last_id", newest.alias("_newest"))
             .withColumn("hours_silent", hours)

@@ -32,7 +32,7 @@ def parsed_positions(readings: DataFrame) -> DataFrame:
     either is unusable, both are zero, or one is out of range."""
     lat_t = _decimal_text(F.col("lat"), True)
     lng_t = _decimal_text(F.col("lng"), True)
-    lat, lng = lat_t.cast("double"), lng_t.cast("double")
+    lat, lng = lat_t.try_cast("double"), lng_t.try_cast("double")
     ok = (lat_t.rlike(PLAIN_DECIMAL) & lng_t.rlike(PLAIN_DECIMAL)
           & ~((lat == 0) & (lng == 0)) & lat.between(-90, 90) & lng.between(-180, 180))
     ok = F.coalesce(ok, F.lit(False))

@@ -7,18 +7,27 @@ share through a *transport*: a callable from a pandas batch of requests
 Answers are landed once as raw files before anything else reads them: Spark
 may rerun a task, and a second fetch would see other data, so everything
 downstream works from the landed copy.  Snapshot numbers are then given in
-arrival order (``polled_at``, then ``request_id``), rising with gaps.
+arrival order (``polled_at``, then ``request_id``), rising with gaps, and go on
+from those of earlier runs.
 """
 
 import datetime
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
+import zoneinfo
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from fleetscope import schema
+from fleetscope.sources.storage import exists
+
+#: Requests whose answers a task holds at once.
+GROUP = 50
 
 ANSWER = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -32,12 +41,15 @@ ANSWER = T.StructType([
 class HttpTransport:
     """Asks ``<base_url>/cars?zoneId=<zone>`` for each request with a plain
     HTTP GET; errors become their status code and body, failed connections
-    status 599 without a body.  The clock reading is the collector's local
-    wall clock when the answer came."""
+    and answers that break off status 599 without a body.  The clock reading is
+    the wall clock of ``time_zone`` when the answer came; without one, that of
+    the executor.  A few requests run at a time."""
 
-    def __init__(self, base_url: str, timeout: float = 30.0):
+    def __init__(self, base_url: str, timeout: float = 30.0, time_zone: str = None, threads: int = 4):
         self.base_url = base_url.rstrip("/")
         self.timeout = timeout
+        self.time_zone = time_zone
+        self.threads = threads
 
     def _get(self, zone):
         url = f"{self.base_url}/cars?{urllib.parse.urlencode({'zoneId': int(zone)})}"
@@ -46,14 +58,17 @@ class HttpTransport:
                 return answer.status, answer.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, TimeoutError, OSError):
+        except (OSError, http.client.HTTPException):
             return 599, None
 
     def __call__(self, requests: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for zone in requests["zone"]:
-            status, body = self._get(zone)
-            rows.append((status, body, datetime.datetime.now()))
+        clock = zoneinfo.ZoneInfo(self.time_zone) if self.time_zone else None
+
+        def ask(zone):
+            return *self._get(zone), datetime.datetime.now(clock).replace(tzinfo=None)
+
+        with ThreadPoolExecutor(self.threads) as pool:
+            rows = list(pool.map(ask, requests["zone"]))
         return pd.DataFrame(rows, columns=["status", "body", "polled_at"])
 
 
@@ -62,7 +77,8 @@ def fetch_answers(requests: DataFrame, transport, tasks: int = None) -> DataFram
     n = tasks or requests.sparkSession.sparkContext.defaultParallelism
 
     def fetch(batches):
-        for batch in batches:
+        groups = (batch.iloc[k:k + GROUP] for batch in batches for k in range(0, len(batch), GROUP))
+        for batch in groups:
             batch = batch.reset_index(drop=True)
             got = transport(batch).reset_index(drop=True)
             yield pd.DataFrame({"request_id": batch["request_id"], "zone": batch["zone"],
@@ -73,12 +89,17 @@ def fetch_answers(requests: DataFrame, transport, tasks: int = None) -> DataFram
 
 
 def collect_snapshots(requests: DataFrame, transport, landing: str, tasks: int = None) -> DataFrame:
-    """Fetch every request, land the raw answers under ``landing/answers``,
-    then number them into snapshot rows under ``landing/snapshots``."""
+    """Fetch every request, land the raw answers in a new folder below
+    ``landing/answers``, then append them as numbered snapshot rows to
+    ``landing/snapshots``.  Returns the rows of this run.  Runs over the same
+    landing folder follow each other; they must not overlap."""
     spark = requests.sparkSession
-    fetch_answers(requests, transport, tasks).write.mode("errorifexists").parquet(f"{landing}/answers")
-    answers = spark.read.schema(ANSWER).parquet(f"{landing}/answers")
-    numbered = (answers.orderBy("polled_at", "request_id")
-                .withColumn("snapshot_id", F.monotonically_increasing_id() + F.lit(1)))
-    numbered.select(*schema.SNAPSHOTS.fieldNames()).write.mode("errorifexists").parquet(f"{landing}/snapshots")
-    return spark.read.schema(schema.SNAPSHOTS).parquet(f"{landing}/snapshots")
+    raw, landed = f"{landing}/answers/{uuid.uuid4().hex}", f"{landing}/snapshots"
+    fetch_answers(requests, transport, tasks).write.mode("errorifexists").parquet(raw)
+    last = 0
+    if exists(spark, landed):
+        last = spark.read.schema(schema.SNAPSHOTS).parquet(landed).agg(F.max("snapshot_id")).first()[0] or 0
+    numbered = (spark.read.schema(ANSWER).parquet(raw).orderBy("polled_at", "request_id")
+                .withColumn("snapshot_id", F.monotonically_increasing_id() + F.lit(last + 1)))
+    numbered.select(*schema.SNAPSHOTS.fieldNames()).write.mode("append").parquet(landed)
+    return spark.read.schema(schema.SNAPSHOTS).parquet(landed).where(F.col("snapshot_id") > last)

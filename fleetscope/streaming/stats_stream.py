@@ -1,12 +1,12 @@
 """A fleet summary kept current as readings stream in.
 
-Running totals per car (readings, first and last time, largest id) live in a
+Running totals per car (readings, first and last time) live in a
 versioned table, one version per micro-batch.  A batch starts from the newest
 version before its own, so a batch rerun after a crash rewrites the same
 version, and the stream's checkpoint records which input was processed.
-Reading ids are given at ingest in arrival order, so rows whose id is not
-above the largest id of earlier batches were counted already (a landing
-file delivered twice) and are skipped; copies inside one batch count once.
+Every batch also keeps the ids that it counted, so a reading that is delivered
+again, in whatever order files arrive, is skipped; copies inside one batch
+count once.
 The fleet summary is a small aggregate over the per-car table, and its
 distinct car count is exact.
 """
@@ -15,30 +15,39 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope import schema
-from fleetscope.sources.storage import VersionedTable
+from fleetscope.sources.storage import VersionedTable, committed_versions
 
 CAR_TOTALS = T.StructType([
     T.StructField("car_id", T.LongType()),
     T.StructField("readings", T.LongType()),
     T.StructField("first_ts", T.TimestampNTZType()),
     T.StructField("last_ts", T.TimestampNTZType()),
-    T.StructField("max_id", T.LongType()),
+])
+
+COUNTED = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("car_id", T.LongType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
 ])
 
 
 def fold_batch(table: VersionedTable, readings: DataFrame, batch_id: int) -> None:
     """Add one batch of readings to the per-car totals as version ``batch_id``."""
-    before = table.read(before=batch_id)
-    high_water = before.agg(F.max("max_id")).first()[0]
+    counted = f"{table.root}/counted"
+    earlier = [f"{counted}/batch={n}" for n in committed_versions(table.spark, counted, "batch=") if n < batch_id]
     fresh = readings.select("id", "car_id", "timestamp").dropDuplicates(["id"])
-    if high_water is not None:
-        fresh = fresh.where(F.col("id") > F.lit(high_water))
-    added = fresh.groupBy("car_id").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_ts"),
-        F.max("timestamp").alias("last_ts"), F.max("id").alias("max_id"))
-    merged = (before.unionByName(added).groupBy("car_id").agg(
-        F.sum("readings").alias("readings"), F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"), F.max("max_id").alias("max_id")))
+    if earlier:
+        span = readings.agg(F.min("id"), F.max("id")).first()
+        seen = table.spark.read.schema(COUNTED).parquet(*earlier)
+        if span[0] is not None:
+            seen = seen.where(F.col("id").between(*span))
+        fresh = fresh.join(seen.select("id"), "id", "left_anti")
+    own = f"{counted}/batch={batch_id}"
+    fresh.write.mode("overwrite").parquet(own)
+    added = table.spark.read.schema(COUNTED).parquet(own).groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+    merged = (table.read(before=batch_id).unionByName(added).groupBy("car_id").agg(
+        F.sum("readings").alias("readings"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
     table.commit(merged, batch_id)
 
 
