@@ -8,7 +8,7 @@ The readings store is a folder of Parquet tables partitioned by ingest batch::
     <root>/ids/batch=<n>/        the largest reading id after batch n
 
 Each batch parses its bodies once: distinct polls are exploded into a
-staging folder of projected car rows (``<root>/staging/batch=<n>``, removed
+staging folder of projected car rows (below ``<root>/staging``, removed
 when the batch is stored), and the poll log, ids and readings are computed
 from it without touching the bodies again.
 
@@ -18,6 +18,8 @@ largest id of earlier batches, and polls already stored by an earlier batch
 are skipped, so a file delivered twice adds nothing.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from fleetscope import schema
@@ -111,8 +113,8 @@ class ReadingsStore:
         self._write(self.spark.createDataFrame([(int(last_id),)], ID_LOG), self.ids_path, batch_id)
 
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+        # the folder of the batch itself, so that a rerun without rows clears it too
+        df.drop("batch").write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
 
     def write_readings(self, readings: DataFrame, batch_id: int) -> None:
         """Store ``readings`` as batch ``batch_id``, replacing an earlier run of it."""
@@ -131,8 +133,8 @@ class ReadingsStore:
         self.ensure()
         known = self.polls(before=batch_id).select("snapshot_id")
         fresh = snapshots.join(known, "snapshot_id", "left_anti")
-        staging = f"{self.root}/staging/batch={batch_id}"
-        staged_cars(fresh).drop("car").write.mode("overwrite").parquet(staging)
+        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        staged_cars(fresh).drop("car").write.parquet(staging)
         staged = self.spark.read.parquet(staging)
         polls = polls_from_staged(staged)
         if strict:

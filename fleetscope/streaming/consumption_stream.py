@@ -83,8 +83,8 @@ class ConsumptionEventTable:
         return df
 
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+        # the folder of the batch itself, so that a rerun without rows clears it too
+        df.drop("batch").write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
 
     def history(self, before=None, only=None) -> DataFrame:
         return self._read(self.history_path, HISTORY, before, only).drop("batch")

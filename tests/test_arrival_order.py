@@ -46,6 +46,18 @@ def test_polls_of_a_second_collector_run_are_kept(spark, tmp_path):
     assert sorted(r.car_id for r in store.readings().collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_rerun_without_accepted_polls_clears_the_batch(spark, tmp_path):
+    # made-up answers: the first one has a car, its replacement is no JSON
+    polls = [spark.createDataFrame([tuple({"snapshot_id": 1, "zone": 1, "polled_at": T0, "status": 200, "body": body}.get(f)
+                                          for f in schema.SNAPSHOTS.fieldNames())], schema.SNAPSHOTS)
+             for body in ('{"cars": [{"id": 5}]}', "broken")]
+    store = ReadingsStore(spark, str(tmp_path / "store"))
+    store.ingest(polls[0], batch_id=0)
+    assert store.readings().count() == 1
+    store.ingest(polls[1], batch_id=0)
+    assert (store.readings().count(), store.quarantine().count()) == (0, 1)
+
+
 def test_unusable_positions_are_null(spark):
     for text in ("n/a", "", "1,2,3", "50.1\x85", "1e1", None):
         row = parsed_positions(reading(spark, id=1, car_id=1, lat=text, lng="19.9")).first()
