@@ -2,9 +2,9 @@
 
 Keys and tokens are drawn at random, words are not.  Each long string is
 written in an inferred encoding and tested for what a random string of that
-alphabet shows: even use of its characters (chi-squared), as many runs above
-and below the middle as chance gives, and no correlation of neighbours.  The
-three probabilities are combined.  Strings are then sifted by length, since
+alphabet shows: even use of its characters (chi-squared) and of its letters,
+capitals and digits, as many runs above and below the middle as chance gives,
+and no correlation of neighbours.  The four probabilities are combined.  Strings are then sifted by length, since
 long words fail more clearly than short ones: within each class of lengths
 those whose randomness is rejected at a fixed false discovery rate are words;
 the others are reported.
@@ -64,13 +64,18 @@ def random_log_probability(string: Column) -> Column:
                                                  (t["turns"] + x["turn"]).alias("turns")))
         runs = F.abs(sums["turns"] - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         serial = F.abs(sums["product"]) / ((size * size - 1) / 12 * F.sqrt(n - 1))
-        # Fisher's sum of three logarithms; two tests have two tails
-        total = -(_log_tail(even) + F.least(_log_tail(runs) + 0.6931, F.lit(0.0))
-                  + F.least(_log_tail(serial) + 0.6931, F.lit(0.0)))
-        return -total + F.log(1 + total + total * total / 2)
+        # how likely all characters are of the classes that the string has
+        within = sum(F.when(s.text.rlike(c), F.length(s.alphabet) - F.length(F.regexp_replace(s.alphabet, c, ""))).otherwise(0)
+                     for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+        # Fisher's sum of four logarithms; two tests have two tails
+        return -(_log_tail(even) + n * F.log(within / size) + F.least(_log_tail(runs) + 0.6931, F.lit(0.0))
+                 + F.least(_log_tail(serial) + 0.6931, F.lit(0.0)))
+
+    def combined(total: Column) -> Column:
+        return -total + F.log(1 + total + total * total / 2 + total * total * total / 6)
 
     one = F.array(F.struct(string.alias("text"), alphabet.alias("alphabet")))
-    return F.transform(one, tests)[0]
+    return F.transform(F.transform(one, tests), combined)[0]
 
 
 def length_class(string: Column) -> Column:
