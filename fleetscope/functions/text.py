@@ -94,7 +94,7 @@ def nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
 
-def location_key_ascii(text) -> Column:
+def location_key(text) -> Column:
     """Normalized address of an already composed text: trimmed, inner
     white-space runs collapsed to one space, lower-cased; NULL when empty."""
     squeezed = F.lower(F.trim(F.regexp_replace(_c(text), f"{_ANY_BLANK}+", " ")))

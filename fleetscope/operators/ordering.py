@@ -2,14 +2,13 @@
 
 Change detection needs each car's readings in time order, but a single car can
 hold a large share of the table, so a window partitioned by car alone would
-sort that car in one task.  Instead every car is cut into time slices sized
-from its row count: a car with ``n`` readings gets ``ceil(n / rows_per_slice)``
-equal-width slices of its own time span.  Windows are partitioned by
-``(car, slice)``; the only cross-slice information is carried by one row per
-slice, which is tiny.
+sort that car in one task.  Keys with more than ``rows_per_slice`` rows are
+therefore cut into time slices of about equal row counts, however unevenly
+their rows lie in time.  Windows are partitioned by ``(key, slice)``; the only
+information that crosses slices is one row per slice.
 
-When no key has more than ``rows_per_slice`` rows (checked first with a
-one-column aggregate), the operators use a plain window per key instead.
+All of this is one lazy plan.  Its parts for huge keys join with the list of
+those keys, so adaptive execution drops them when the list turns out empty.
 
 Running aggregates in global id order (row numbers, late-arrival detection)
 use the same idea with fixed chunks of ``2**chunk_bits`` consecutive key
@@ -20,8 +19,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetscope.functions.times import epoch_micros
 
-# Rows a single window task sorts at most (for evenly spread readings).
+# Rows of one key that a single window task sorts.
 ROWS_PER_SLICE = 1 << 20
+# A key is cut into this many slices at most; larger keys get larger slices.
+MAX_SLICES = 4096
+# Rows of a key whose times place the cuts.  They only balance the slices.
+ROWS_FOR_CUTS = 1 << 17
 # log2 of the key range per chunk for running aggregates over unique keys.
 CHUNK_BITS = 20
 
@@ -38,29 +41,32 @@ def order_key(ts: str = "timestamp", tie: str = "id") -> Column:
             + shifted).cast("decimal(38,0)")
 
 
-def largest_group(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent ``key`` value (0 for an empty frame); a
-    one-column partial aggregate, cheap next to any sort."""
-    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def time_slices(df: DataFrame, key: str, ts: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Add ``_slice``: a number that grows with ``ts`` inside each ``key``,
-    with about ``rows_per_slice`` rows per slice.  Rows with the same key and
-    time always share a slice.  The per-key statistics are one row per key;
-    the optimizer broadcasts them when they are small and otherwise joins
-    them by shuffle (with skew splitting)."""
-    us = epoch_micros(ts)
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
-             .select(key, "_lo", "_hi",
-                     F.ceil(F.col("_n") / F.lit(rows_per_slice)).cast("long").alias("_k")))
-    width = (F.col("_hi") - F.col("_lo") + 1).cast("double") / F.col("_k")
-    return (df.join(stats, key)
-            .withColumn(_SLICE, F.when(F.col("_k") <= 1, F.lit(0).cast("long"))
-                        .otherwise(F.floor((us - F.col("_lo")).cast("double") / width).cast("long")))
-            .drop("_lo", "_hi", "_k"))
+def slice_cuts(df: DataFrame, key: str, ts: str, tie: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """``_cuts`` for each key with more than ``rows_per_slice`` rows: the times
+    that end its slices, the last one left out.  There are fewer cuts than
+    ``2 * rows / rows_per_slice`` over all keys, so the result may be broadcast:
+    a trillion rows give about 16 MB."""
+    huge = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_slice)
+    every = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_n") / F.lit(ROWS_FOR_CUTS)))
+    spread = [i / MAX_SLICES for i in range(1, MAX_SLICES)]
+    times = (df.select(key, ts, tie).join(F.broadcast(huge), key)
+             .where(F.pmod(F.xxhash64(tie), every) == 0)
+             .groupBy(key).agg(F.max("_n").alias("_n"), F.percentile_approx(ts, spread, 10 * MAX_SLICES).alias("_times")))
+    slices = F.least(F.ceil(F.col("_n") / F.lit(rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
+    return times.select(key, F.transform(
+        F.sequence(F.lit(1), slices - 1),
+        lambda i: F.get("_times", (i * MAX_SLICES / slices).cast("int") - 1)).alias("_cuts"))
+
+
+def time_slices(df: DataFrame, key: str, ts: str, cuts: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``_slice``: how many of its key's cuts lie before a row, found by
+    binary search; NULL for keys that have none.  Rows with the same key and
+    time share a slice.  ``how="inner"`` keeps only the keys with cuts."""
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(MAX_SLICES.bit_length() - 1))])
+    before = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get("_cuts", found + step - 1) < F.col(ts), found + step).otherwise(found))
+    return (df.join(F.broadcast(cuts), key, how)
+            .withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), before)).drop("_cuts"))
 
 
 def with_previous(df: DataFrame, key: str, ts: str, tie: str, cols,
@@ -73,16 +79,14 @@ def with_previous(df: DataFrame, key: str, ts: str, tie: str, cols,
     the same key, where it sorts first; the window inside a slice then sees
     the true predecessor of every row."""
     carried = [ts, tie] + [c for c in cols if c not in (ts, tie)]
-    if largest_group(df, key) <= rows_per_slice:
-        w = Window.partitionBy(key).orderBy(ts, tie)
-        return df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carried])
-    sliced = time_slices(df, key, ts, rows_per_slice)
+    cuts = slice_cuts(df, key, ts, tie, rows_per_slice)
     order = order_key(ts, tie)
-    last = sliced.groupBy(key, _SLICE).agg(*[F.max_by(c, order).alias(c) for c in carried])
+    last = (time_slices(df, key, ts, cuts, "inner").groupBy(key, _SLICE)
+            .agg(*[F.max_by(c, order).alias(c) for c in carried]))
     nxt = F.lead(_SLICE).over(Window.partitionBy(key).orderBy(_SLICE))
     carry = (last.withColumn("_next", nxt).where(F.col("_next").isNotNull())
              .select(key, F.col("_next").alias(_SLICE), *carried, F.lit(True).alias("_carry")))
-    rows = sliced.withColumn("_carry", F.lit(False))
+    rows = time_slices(df, key, ts, cuts).withColumn("_carry", F.lit(False))
     both = rows.unionByName(carry, allowMissingColumns=True)
     w = Window.partitionBy(key, _SLICE).orderBy(ts, tie)
     prevs = [F.lag(c).over(w).alias(f"prev_{c}") for c in carried]
@@ -94,32 +98,23 @@ def with_sequence(df: DataFrame, key: str, ts: str, tie: str, out: str = "seq",
                   rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Number each key's rows from 1 in ``(ts, tie)`` order into ``out``.
     With ``flag``, also count in ``flag_out`` the flagged rows up to and
-    including each row.  Slice offsets come from per-slice counts."""
-    if largest_group(df, key) <= rows_per_slice:
-        w = Window.partitionBy(key).orderBy(ts, tie)
-        out_df = df.withColumn(out, F.row_number().over(w).cast("long"))
-        if flag is not None:
-            running = F.sum(flag.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-            out_df = out_df.withColumn(flag_out, running.cast("long"))
-        return out_df
-    sliced = time_slices(df, key, ts, rows_per_slice)
-    if flag is not None:
-        sliced = sliced.withColumn("_flag", flag.cast("long"))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if flag is not None:
-        aggs.append(F.sum("_flag").alias("_nf"))
-    counts = sliced.groupBy(key, _SLICE).agg(*aggs)
+    including each row.  Slices continue from the counts of earlier slices;
+    there is one such count per slice, so they may be broadcast like the cuts."""
+    flagged = F.lit(0) if flag is None else F.coalesce(flag.cast("int"), F.lit(0))
+    df = df.withColumn("_flag", flagged)
+    cuts = slice_cuts(df, key, ts, tie, rows_per_slice)
     before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, _SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-                            *([F.coalesce(F.sum("_nf").over(before), F.lit(0)).alias("_off_f")]
-                              if flag is not None else []))
+    offsets = (time_slices(df.select(key, ts, "_flag"), key, ts, cuts, "inner").groupBy(key, _SLICE)
+               .agg(F.count(F.lit(1)).alias("_rows"), F.sum("_flag").alias("_flags"))
+               .select(key, _SLICE, F.sum("_rows").over(before).alias("_rows"),
+                       F.sum("_flags").over(before).alias("_flags")))
     w = Window.partitionBy(key, _SLICE).orderBy(ts, tie)
-    out_df = sliced.join(offsets, [key, _SLICE]).withColumn(
-        out, (F.row_number().over(w) + F.col("_off")).cast("long"))
+    running = F.sum("_flag").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    found = (time_slices(df, key, ts, cuts).join(F.broadcast(offsets), [key, _SLICE], "left")
+             .withColumn(out, F.row_number().over(w) + F.coalesce("_rows", F.lit(0).cast("long"))))
     if flag is not None:
-        running = F.sum("_flag").over(w.rowsBetween(Window.unboundedPreceding, 0))
-        out_df = out_df.withColumn(flag_out, (running + F.col("_off_f")).cast("long")).drop("_flag", "_off_f")
-    return out_df.drop("_off", _SLICE)
+        found = found.withColumn(flag_out, running + F.coalesce("_flags", F.lit(0).cast("long")))
+    return found.drop("_rows", "_flags", "_flag", _SLICE)
 
 
 def running_before(df: DataFrame, key: str, value: str, fn, out: str,

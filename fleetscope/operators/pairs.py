@@ -7,7 +7,7 @@ pairs are formed first and filtered afterwards.
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fleetscope.functions.text import location_key_ascii, nfc
+from fleetscope.functions.text import location_key, nfc
 from fleetscope.operators.ordering import ROWS_PER_SLICE, order_key, with_previous, with_sequence
 
 PAIR_COLUMNS = ("car_id", "reading_id", "prev_id", "prev_ts", "curr_ts", "prev_fuel", "curr_fuel",
@@ -69,33 +69,17 @@ def refuel_events(readings: DataFrame, min_rise: float = 5.0,
             .select("car_id", "reading_id", "prev_ts", "curr_ts", "prev_fuel", "curr_fuel", added.alias("added")))
 
 
-def location_keys(readings: DataFrame) -> DataFrame:
-    """Readings with ``location_key``: the address NFC-composed, trimmed,
-    inner white space collapsed and lower-cased; NULL when unknown.
-
-    Composition needs Python, so it runs once per distinct address holding
-    a character beyond U+017F and the result is joined back; text within
-    Basic Latin and the precomposed Latin-1 and Latin Extended-A letters is
-    already composed."""
-    loc = F.col("location")
-    non_ascii = loc.rlike("[^\\x00-\\x{17F}]")
-    composed = (readings.select("location").where(non_ascii).distinct()
-                .select("location", nfc("location").alias("_composed")))
-    joined = readings.join(composed, "location", "left")
-    text = F.when(non_ascii, F.col("_composed")).otherwise(loc)
-    return joined.withColumn("location_key", location_key_ascii(text)).drop("_composed")
-
-
 def location_changes(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Pairs whose normalized addresses are both known and differ; case,
-    spacing and Unicode form never make a move."""
-    keyed = location_keys(readings.select("car_id", "timestamp", "id", "location"))
-    p = pairs_with(keyed, ("location", "location_key"), rows_per_slice)
-    return (p.where(F.col("prev_location_key").isNotNull() & F.col("location_key").isNotNull()
-                    & (F.col("prev_location_key") != F.col("location_key")))
+    spacing and Unicode form never make a move.  Only pairs whose raw texts
+    differ are normalized, which few do, as most readings find a car parked
+    where it was."""
+    moved = pairs_with(readings, ("location",), rows_per_slice).where(F.col("prev_location") != F.col("location"))
+    keyed = (moved.withColumn("_from", location_key(nfc("prev_location")))
+             .withColumn("_to", location_key(nfc("location"))))
+    return (keyed.where(F.col("_from") != F.col("_to"))
             .select("car_id", F.col("id").alias("reading_id"), F.col("prev_timestamp").alias("prev_ts"),
-                    F.col("timestamp").alias("curr_ts"), F.col("prev_location").alias("prev_location"),
-                    F.col("location").alias("curr_location")))
+                    F.col("timestamp").alias("curr_ts"), "prev_location", F.col("location").alias("curr_location")))
 
 
 def unavailable_spells(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

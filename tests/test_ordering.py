@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F, types as T
 
 from fleetscope import schema
-from fleetscope.operators.ordering import running_before, with_previous, with_sequence
+from fleetscope.operators.ordering import running_before, slice_cuts, time_slices, with_previous, with_sequence
 from fleetscope.operators.pairs import reading_pairs, unavailable_spells
 
 T0 = datetime.datetime(2025, 10, 26, 0, 0)
@@ -113,3 +113,11 @@ def test_with_previous_handles_equal_times_in_one_slice(spark):
     got = with_previous(spark.createDataFrame(rows), "k", "ts", "id", [], rows_per_slice=1).toPandas()
     prev = {i: (None if pd.isna(p) else int(p)) for i, p in zip(got.id, got.prev_id)}
     assert prev == {4: None, 5: 4, 6: 5, 1: 6, 2: 1, 3: 2}
+
+
+def test_a_burst_is_cut_evenly(spark):
+    """9,000 of 10,000 rows lie within nine seconds of a year."""
+    burst = F.when(F.col("id") < 9000, F.col("id") / 1000).otherwise((F.col("id") - 8999) * 31536)
+    rows = spark.range(10000).select("id", F.lit(1).alias("k"), F.timestamp_seconds(burst).alias("ts"))
+    sizes = time_slices(rows, "k", "ts", slice_cuts(rows, "k", "ts", "id", 100)).groupBy("_slice").count().collect()
+    assert max(r["count"] for r in sizes) <= 200 and len(sizes) == 100

@@ -32,15 +32,21 @@ def test_stats_read_only_needed_columns(spark, tables):
     assert "ReadSchema: struct<timestamp:timestamp_ntz,car_id:bigint>" in p
 
 
-def test_pairs_shuffle_once_without_hot_cars(spark, tables):
-    p = plan(reading_pairs(read_table(spark, tables, "car_readings")))
-    assert p.count("Exchange hashpartitioning(car_id") == 1
-    assert "SinglePartition" not in p
-
-
-def test_sliced_pairs_partition_by_slice(spark, tables):
-    p = plan(reading_pairs(read_table(spark, tables, "car_readings"), rows_per_slice=500))
-    assert "hashpartitioning(car_id#" in p and "_slice" in p
+def test_building_a_query_starts_no_job(spark, tables):
+    spark.sparkContext.setJobGroup("building", "no job expected")
+    built = [job(spark, tables) for job in (jobs.reading_pairs, jobs.unavailable_spells, jobs.car_history,
+                                            jobs.snapshot_poll_gaps, jobs.consumption_summary)]
+    assert len(built) == 5
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+
+
+def test_pairs_shuffle_readings_once_without_hot_cars(spark, tables):
+    pairs = reading_pairs(read_table(spark, tables, "car_readings"))
+    pairs.collect()
+    final = plan(pairs).split("== Initial Plan ==")[0]
+    sorted_rows = [line for line in final.splitlines() if "Exchange hashpartitioning(car_id" in line and "_slice" in line]
+    assert len(sorted_rows) == 1
+    assert "SinglePartition" not in final
 
 
 def test_approx_unique_cars_within_five_percent(spark, tables):

@@ -9,7 +9,7 @@ from fleetscope.functions.json_fields import allow_repeated_keys
 from fleetscope.operators import fleet as FL
 from fleetscope.operators import pairs as P
 from fleetscope.operators import snapshots as S
-from fleetscope.operators.ordering import largest_group, time_slices
+from fleetscope.operators.ordering import slice_cuts, time_slices
 from fleetscope.sources.tables import read_table
 
 SMALL = 200
@@ -24,10 +24,12 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_hot_car_is_cut(readings):
-    assert largest_group(readings, "car_id") > 5 * SMALL
-    sliced = time_slices(readings, "car_id", "timestamp", SMALL)
-    assert sliced.where("car_id = 4077").select("_slice").distinct().count() > 5
+def test_only_the_hot_car_is_cut(readings):
+    cuts = slice_cuts(readings, "car_id", "timestamp", "id", SMALL)
+    sizes = time_slices(readings, "car_id", "timestamp", cuts).groupBy("car_id", "_slice").count().collect()
+    assert all(r["count"] <= 2 * SMALL for r in sizes)
+    assert len([r for r in sizes if r.car_id == 4077]) > 5
+    assert all(r["_slice"] is None for r in sizes if r.car_id not in {c.car_id for c in cuts.collect()})
 
 
 @pytest.mark.parametrize("op", [P.reading_pairs, P.unavailable_spells, P.refuel_events, P.location_changes])
@@ -43,5 +45,5 @@ def test_sequences(readings, spark, data_dir):
 
 def test_poll_gaps(spark, data_dir):
     allow_repeated_keys(spark)
-    checked = S.checked_polls(read_table(spark, os.path.join(data_dir, "sf0.01"), "snapshots"))
+    checked = S.poll_summary(read_table(spark, os.path.join(data_dir, "sf0.01"), "snapshots"))
     assert rows(S.snapshot_poll_gaps(checked, rows_per_slice=20)) == rows(S.snapshot_poll_gaps(checked))
