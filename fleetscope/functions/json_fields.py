@@ -14,10 +14,10 @@ from pyspark.sql import Column, functions as F
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 # a numeric string: optional blanks, sign, digits with optional fraction, optional exponent
 _NUMERIC_TEXT = r"^[ \t\n\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\r]*$"
-_INTEGER_TEXT = r"^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$"
-
-# text that marks the end of a body; see complete_json
-_END_MARK = "#end-of-body#"
+# one without an exponent: its sign and the digits before the point
+_WHOLE_PART = r"^[ \t\n\r]*([+-]?[0-9]*)(\.[0-9]*)?[ \t\n\r]*$"
+# JSON numbers with a fraction or an exponent
+_FRACTION_KIND = r"^(FLOAT|DOUBLE|DECIMAL\([0-9]+,[1-9])"
 
 
 def field(obj: Column, key: str) -> Column:
@@ -47,9 +47,10 @@ def _string(v: Column) -> Column:
 def as_integer(v: Column, k: Column) -> Column:
     """BIGINT from a JSON number or numeric string, truncated toward zero."""
     s = _string(v)
+    whole = F.regexp_extract(s, _WHOLE_PART, 1)
     return (F.when(k == "number", F.try_variant_get(v, "$", "bigint"))
-            .when((k == "string") & s.rlike(_INTEGER_TEXT),
-                  F.regexp_extract(s, _INTEGER_TEXT, 1).try_cast("bigint"))
+            .when((k == "string") & s.rlike(_NUMERIC_TEXT) & s.rlike(_WHOLE_PART),
+                  F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
             .when((k == "string") & s.rlike(_NUMERIC_TEXT),
                   F.regexp_extract(s, _NUMERIC_TEXT, 1).try_cast("double").try_cast("bigint")))
 
@@ -63,9 +64,13 @@ def as_double(v: Column, k: Column) -> Column:
 
 
 def as_text(v: Column, k: Column) -> Column:
-    """Strings unchanged, numbers as their decimal text, other values as
-    compact JSON; NULL for a missing or null value."""
-    return (F.when(k.isin("string", "number"), _string(v))
+    """Strings unchanged, numbers as their shortest text that reads back as
+    the same value, other values as compact JSON; NULL for a missing or null
+    value."""
+    fraction = (k == "number") & F.schema_of_variant(v).rlike(_FRACTION_KIND)
+    shortest = F.try_variant_get(v, "$", "double").cast("string")
+    return (F.when(fraction, F.lower(F.regexp_replace(shortest, r"E-(\d)$", "E-0$1")))
+            .when(k.isin("string", "number"), _string(v))
             .when(k.isin("boolean", "object", "array"), F.to_json(v)))
 
 
@@ -87,12 +92,13 @@ def parse_complete(text: Column) -> Column:
 
     The JSON parser stops after the first complete value, so the text is
     parsed as the first element of a two-element array whose second element
-    is a fixed marker: trailing content breaks the array or displaces the
-    marker.  Repeated keys keep their last value (the session must allow
+    is the text's own digest: trailing content breaks the array or displaces
+    the digest, which no text can hold.  Repeated keys keep their last value (the session must allow
     duplicate keys, see :func:`allow_repeated_keys`).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END_MARK}"]')))
-    ends_right = ((F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK)
+    digest = F.md5(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), digest, F.lit('"]')))
+    ends_right = ((F.try_variant_get(wrapped, "$[1]", "string") == digest)
                   & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     return F.when(ends_right, F.try_variant_get(wrapped, "$[0]", "variant"))
 

@@ -46,7 +46,8 @@ def python_float_text(x) -> Column:
     back as the same value, at least one fractional digit, and exponent form
     (1e-05, 1e+16) below 1e-4 or from 1e16 in magnitude."""
     x = _c(x)
-    candidates = [F.format_string(f"%.{p}e", x) for p in range(17)]
+    # up to 15 digits always read back, and trailing zeros are cut off below
+    candidates = [F.format_string(f"%.{p}e", x) for p in (14, 15, 16)]
     sci = F.coalesce(*[F.when(c.cast("double") == x, c) for c in candidates])
     pattern = r"^(-?)([0-9])(?:\.([0-9]*))?e([+-][0-9]+)$"
     sign = F.regexp_extract(sci, pattern, 1)

@@ -6,10 +6,11 @@ The folder holds ``car_readings``, ``snapshots``, ``poll_requests`` and
 below the session's checkpoint folder and return what they read back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetscope.operators import consumption as C
 from fleetscope.operators import fleet as FL
+from fleetscope.operators import movement as M
 from fleetscope.operators import pairs as P
 from fleetscope.operators import quality as Q
 from fleetscope.operators import snapshots as S
@@ -38,6 +39,13 @@ def _summary(spark, base) -> DataFrame:
     return S.poll_summary(_snapshots(spark, base))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, for plans that read it several times."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --- pairs and consumption -------------------------------------------------
 
 def reading_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -69,9 +77,8 @@ def first_drops(spark: SparkSession, base: str) -> DataFrame:
 def consumption_report_lines(spark: SparkSession, base: str) -> DataFrame:
     """The fuel consumption report as numbered text lines."""
     r = _readings(spark, base)
-    capped = C.consumption_events_capped(r)
-    summary = C.consumption_summary(r, P.consumption_events(r), capped)
-    return reports.consumption_report_lines(summary, C.first_drops(capped))
+    capped = _stored(C.consumption_events_capped(r), "capped-events")
+    return reports.consumption_report_lines(C.consumption_summary(r, capped, capped), C.first_drops(capped))
 
 
 def watchlist_consumption(spark: SparkSession, base: str) -> DataFrame:
@@ -120,6 +127,31 @@ def location_changes(spark: SparkSession, base: str) -> DataFrame:
     return P.location_changes(_readings(spark, base))
 
 
+def car_trip_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Rentals with their duration, fuel used and distance."""
+    return M.car_trip_segments(_readings(spark, base))
+
+
+def trip_flows_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Rentals between each pair of map cells."""
+    return M.trip_flows_by_area(M.car_trip_segments(_readings(spark, base)))
+
+
+def car_position_jumps(spark: SparkSession, base: str) -> DataFrame:
+    """Consecutive readings too far apart for the time between them."""
+    return M.car_position_jumps(_readings(spark, base))
+
+
+def car_hourly_states(spark: SparkSession, base: str) -> DataFrame:
+    """Each car's last known state at every full hour."""
+    return M.car_hourly_states(_readings(spark, base))
+
+
+def poll_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """How long after its schedule each poll ran."""
+    return M.poll_lateness(read_table(spark, base, "poll_requests"), read_table(spark, base, "snapshots"))
+
+
 # --- fleet statistics and histories ----------------------------------------
 
 def fleet_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -269,18 +301,17 @@ def explode_cars(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_reported_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Cars whose reported zone differs from the polled zone."""
-    staged = S.staged_cars(_snapshots(spark, base))
-    return S.zone_reported_mismatch(staged, S.polls_from_staged(staged))
+    return S.zone_reported_mismatch(_stored(S.staged_cars(_snapshots(spark, base)), "staged-cars"))
 
 
 def repeated_snapshot_bodies(spark: SparkSession, base: str) -> DataFrame:
     """Polls whose body repeats an earlier poll's body verbatim."""
-    return S.repeated_snapshot_bodies(_snapshots(spark, base), _summary(spark, base))
+    return S.repeated_snapshot_bodies(_snapshots(spark, base))
 
 
 def snapshot_poll_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Holes of more than twenty minutes in each zone's accepted polls."""
-    return S.snapshot_poll_gaps(_summary(spark, base))
+    return S.snapshot_poll_gaps(_stored(_summary(spark, base), "polls"))
 
 
 def poll_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -296,14 +327,12 @@ def ingest_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_snapshots_to_readings(spark: SparkSession, base: str) -> DataFrame:
-    """A store holding the existing readings, then the snapshots appended as
-    the next batch; the append is run twice to show it is replay-safe."""
-    store = ReadingsStore(spark, new_work_dir(spark, "append")).ensure()
-    store.write_readings(_readings(spark, base), batch_id=0)
-    snapshots = read_table(spark, base, "snapshots")
-    store.ingest(snapshots, batch_id=1)
-    store.ingest(snapshots, batch_id=1)
-    return store.readings()
+    """The existing readings, read in place, followed by those of the
+    snapshots with ids that continue from the largest existing one."""
+    store = ReadingsStore(spark, new_work_dir(spark, "append"))
+    store.ingest(read_table(spark, base, "snapshots"), batch_id=0)
+    existing = _readings(spark, base)
+    return existing.unionByName(store.readings(after=existing.agg(F.max("id")).first()[0] or 0))
 
 
 def snapshot_consumption_events(spark: SparkSession, base: str) -> DataFrame:

@@ -26,8 +26,8 @@ def _decimal_text(text, comma_as_point: bool):
     return t
 
 
-def parsed_positions(readings: DataFrame) -> DataFrame:
-    """Numeric degrees from the text coordinates: blanks trimmed, a single
+def with_position(readings: DataFrame) -> DataFrame:
+    """Add ``lat_deg`` and ``lng_deg`` from the text coordinates: blanks trimmed, a single
     comma read as the decimal point, plain decimals only; both NULL when
     either is unusable, both are zero, or one is out of range."""
     lat_t = _decimal_text(F.col("lat"), True)
@@ -36,7 +36,12 @@ def parsed_positions(readings: DataFrame) -> DataFrame:
     ok = (lat_t.rlike(PLAIN_DECIMAL) & lng_t.rlike(PLAIN_DECIMAL)
           & ~((lat == 0) & (lng == 0)) & lat.between(-90, 90) & lng.between(-180, 180))
     ok = F.coalesce(ok, F.lit(False))
-    return readings.select("id", "car_id", F.when(ok, lat).alias("lat_deg"), F.when(ok, lng).alias("lng_deg"))
+    return readings.select("*", F.when(ok, lat).alias("lat_deg"), F.when(ok, lng).alias("lng_deg"))
+
+
+def parsed_positions(readings: DataFrame) -> DataFrame:
+    """Each reading's position in degrees, NULL where unusable."""
+    return with_position(readings).select("id", "car_id", "lat_deg", "lng_deg")
 
 
 def late_arrivals(readings: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:

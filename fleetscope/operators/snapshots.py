@@ -1,7 +1,8 @@
 """Validating landed polls and turning their car lists into readings.
 
 A poll is one ``snapshot_id``; landed copies of it are identical and count
-once.  A poll fails whole, for the first failing rule in this order:
+once.  Bodies are parsed where they are read and never shuffled or sorted:
+copies are merged afterwards, as narrow rows per poll or per car.  A poll fails whole, for the first failing rule in this order:
 ``http_error`` (status 400 or more), ``bad_json`` (body missing or not one
 complete JSON value), ``no_cars`` (not an object, or ``cars`` missing, null or
 not an array) and ``bad_car_id`` (an element that is not an object, or whose
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from fleetscope.functions import json_fields as J
 from fleetscope.functions.times import micros_between
-from fleetscope.operators.ordering import ROWS_PER_SLICE, with_previous
+from fleetscope.operators.ordering import ROWS_PER_SLICE, running_before, with_previous
+from fleetscope.schema import READING_COLUMNS
 
 # payload key -> readings column, with the conversion applied
 TEXT_FIELDS = {"lat": "lat", "lng": "lng", "location": "location", "regPlate": "reg_plate",
@@ -30,81 +32,58 @@ def stamp_snapshots(snapshots: DataFrame, at=None) -> DataFrame:
     return snapshots.withColumn("polled_at", stamp)
 
 
-def distinct_polls(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot_id (landed copies of a poll are identical).
-    Keep-first by snapshot_id rather than a whole-row distinct: with every
-    column a grouping key, filters on the parsed body would be pushed below
-    the aggregate and the body parsed twice."""
-    return snapshots.dropDuplicates(["snapshot_id"])
-
-
-def _car_id(car):
-    v = J.field(car, "id")
-    return J.as_integer(v, J.kind(v))
-
-
-def checked_polls(snapshots: DataFrame) -> DataFrame:
-    """Distinct polls with ``cars`` (the parsed car list, VARIANT elements),
-    ``reason`` (NULL when accepted) and ``n_cars`` (NULL when rejected)."""
-    polls = distinct_polls(snapshots)
-    doc = J.parse_complete(F.col("body"))
-    parsed = polls.withColumn("_doc", doc).withColumn(
-        "cars", F.try_variant_get(F.col("_doc"), "$.cars", "array<variant>"))
-    bad_id = F.exists("cars", lambda car: _car_id(car).isNull())
-    reason = (F.when(F.col("status") >= 400, "http_error")
-              .when(F.col("_doc").isNull(), "bad_json")
-              .when(F.col("cars").isNull(), "no_cars")
-              .when(bad_id, "bad_car_id"))
-    return (parsed.withColumn("reason", reason)
-            .withColumn("n_cars", F.when(F.col("reason").isNull(), F.array_size("cars").cast("long")))
-            .drop("_doc"))
-
-
-def staged_cars(snapshots: DataFrame) -> DataFrame:
-    """Distinct polls parsed once and exploded: one row per car element with
-    the poll's columns, ``pre_reason`` (the status, JSON and car-list rules)
-    and the projected reading columns; a poll without elements (rejected or
-    with an empty list) keeps one row with NULL ``pos``."""
-    polls = distinct_polls(snapshots)
-    doc = J.parse_complete(F.col("body"))
-    parsed = polls.select(*POLL_COLUMNS, doc.alias("_doc"))
-    parsed = parsed.select(*POLL_COLUMNS, F.try_variant_get("_doc", "$.cars", "array<variant>").alias("cars"),
+def staged_cars(snapshots: DataFrame, keep=()) -> DataFrame:
+    """Landed rows parsed once and exploded: one row per car element with the
+    poll's columns and those in ``keep``, ``pre_reason`` (the status, JSON and
+    car-list rules) and the projected reading columns.  A row without elements
+    (rejected or with an empty list) keeps one row with NULL ``pos``.  Landed
+    copies of a poll give equal rows."""
+    columns = [*POLL_COLUMNS, *keep]
+    parsed = snapshots.select(*columns, J.parse_complete(F.col("body")).alias("_doc"))
+    parsed = parsed.select(*columns, F.try_variant_get("_doc", "$.cars", "array<variant>").alias("cars"),
                            F.col("_doc").isNull().alias("_bad_json"))
     pre = (F.when(F.col("status") >= 400, "http_error").when(F.col("_bad_json"), "bad_json")
            .when(F.col("cars").isNull(), "no_cars"))
-    rows = parsed.select(*POLL_COLUMNS, pre.alias("pre_reason"),
+    rows = parsed.select(*columns, pre.alias("pre_reason"),
                          F.posexplode_outer(F.when(pre.isNull(), F.col("cars"))).alias("pos", "car"))
     return project_cars(rows)
 
 
-def polls_from_staged(staged: DataFrame) -> DataFrame:
+def polls_from_staged(staged: DataFrame, keep=()) -> DataFrame:
     """Per poll: ``reason`` (NULL when accepted) and ``n_cars``, from staged
-    rows; a poll fails ``bad_car_id`` when an element has no usable id."""
-    per_poll = staged.groupBy(*POLL_COLUMNS, "pre_reason").agg(
-        F.count("pos").alias("_n"),
+    rows; a poll fails ``bad_car_id`` when an element has no usable id.  Cars
+    are counted by their largest position, which copies leave unchanged."""
+    columns = [*POLL_COLUMNS, *keep]
+    per_poll = staged.groupBy(*columns, "pre_reason").agg(
+        F.coalesce(F.max("pos") + 1, F.lit(0)).alias("_n"),
         F.max((F.col("pos").isNotNull() & F.col("car_id").isNull()).cast("int")).alias("_bad"))
     reason = F.coalesce(F.col("pre_reason"), F.when(F.col("_bad") == 1, F.lit("bad_car_id")))
-    return per_poll.select(*POLL_COLUMNS, reason.alias("reason"),
+    return per_poll.select(*columns, reason.alias("reason"),
                            F.when(reason.isNull(), F.col("_n")).cast("long").alias("n_cars"))
 
 
-def readings_from_staged(staged: DataFrame, offsets: DataFrame, high_water=0) -> DataFrame:
-    """Readings of the staged elements of accepted polls.  ``offsets`` holds
-    per accepted snapshot_id the number of cars of accepted polls with a
-    smaller snapshot_id (``_offset``); the reading id is
-    ``high_water + _offset + position + 1``, so ids follow snapshot_id, then
-    position in the car list."""
-    cars = staged.where(F.col("pos").isNotNull()).join(offsets.select("snapshot_id", "_offset"), "snapshot_id")
-    rid = F.lit(high_water).cast("long") + F.col("_offset") + F.col("pos") + F.lit(1)
-    return cars.select(
-        rid.alias("id"), F.col("polled_at").alias("timestamp"), "car_id", "lat", "lng", "location",
-        "zone_id", "model_id", "reg_plate", "side_number", "fuel", "range", "available", "last_update")
+def accepted_cars(staged: DataFrame, polls: DataFrame) -> DataFrame:
+    """The cars of accepted polls, once each however often a poll landed."""
+    accepted = polls.where(F.col("reason").isNull()).select("snapshot_id")
+    return (staged.where(F.col("pos").isNotNull()).join(accepted, "snapshot_id", "left_semi")
+            .select("snapshot_id", "pos", "zone", F.col("polled_at").alias("timestamp"),
+                    *[c for c in READING_COLUMNS if c not in ("id", "timestamp")]).distinct())
 
 
-def poll_summary(snapshots: DataFrame) -> DataFrame:
-    """Per distinct poll: its columns, ``reason`` and ``n_cars``, computed from
-    the exploded car list with generated code (no per-element lambda)."""
-    return polls_from_staged(staged_cars(snapshots))
+def number_readings(cars: DataFrame, polls: DataFrame, after: int = 0) -> DataFrame:
+    """Readings of accepted cars with ids ``after + 1``, ``after + 2``, ... by
+    snapshot_id, then position in the car list.  ``polls`` holds every poll
+    once with its ``reason`` and ``n_cars``."""
+    accepted = polls.where(F.col("reason").isNull()).select("snapshot_id", "n_cars")
+    earlier = running_before(accepted, "snapshot_id", "n_cars", F.sum, "_earlier").select("snapshot_id", "_earlier")
+    number = F.lit(after).cast("long") + F.coalesce("_earlier", F.lit(0)) + F.col("pos") + 1
+    return cars.join(earlier, "snapshot_id").withColumn("id", number.cast("long")).select(*READING_COLUMNS)
+
+
+def poll_summary(snapshots: DataFrame, keep=()) -> DataFrame:
+    """Per distinct poll: its columns and those in ``keep``, ``reason`` and
+    ``n_cars``."""
+    return polls_from_staged(staged_cars(snapshots, keep), keep)
 
 
 def snapshot_rejects(checked: DataFrame) -> DataFrame:
@@ -121,10 +100,9 @@ def explode_cars(snapshots: DataFrame) -> DataFrame:
     """One row per element of the car list of each usable poll (status below
     400, body an object with a ``cars`` array), with its 0-based position
     and its JSON text; elements need not be valid cars."""
-    polls = distinct_polls(snapshots).where(F.col("status") < 400)
     cars = F.try_variant_get(J.parse_complete(F.col("body")), "$.cars", "array<variant>")
-    return (polls.select("snapshot_id", F.posexplode(cars).alias("pos", "car"))
-            .select("snapshot_id", F.col("pos").cast("int").alias("pos"), F.to_json("car").alias("car_json")))
+    return (snapshots.where(F.col("status") < 400).select("snapshot_id", F.posexplode(cars).alias("pos", "car"))
+            .select("snapshot_id", F.col("pos").cast("int").alias("pos"), F.to_json("car").alias("car_json")).distinct())
 
 
 def project_cars(cars: DataFrame) -> DataFrame:
@@ -146,28 +124,21 @@ def project_cars(cars: DataFrame) -> DataFrame:
     return staged.select(*rest, *out)
 
 
-def zone_reported_mismatch(staged: DataFrame, summary: DataFrame) -> DataFrame:
+def zone_reported_mismatch(staged: DataFrame) -> DataFrame:
     """Cars of accepted polls whose reported zone differs from the polled zone."""
-    accepted = summary.where(F.col("reason").isNull()).select("snapshot_id")
-    cars = staged.where(F.col("pos").isNotNull()).join(accepted, "snapshot_id", "left_semi")
-    return (cars.where(F.col("zone_id").isNotNull() & (F.col("zone_id") != F.col("zone")))
+    differ = staged.where(F.col("zone_id").isNotNull() & (F.col("zone_id") != F.col("zone")))
+    return (accepted_cars(differ, polls_from_staged(staged))
             .select("snapshot_id", F.col("pos").cast("int").alias("pos"), "car_id", "zone", "zone_id"))
 
 
-def repeated_snapshot_bodies(snapshots: DataFrame, summary: DataFrame) -> DataFrame:
-    """Accepted polls with cars whose body repeats, character for character,
-    the body of a smaller snapshot_id.  Bodies are grouped by their SHA-256
-    digest and length, so only digests are shuffled; the candidate's body is
-    then compared with the first body of its group."""
-    usable = summary.where(F.col("reason").isNull() & (F.col("n_cars") > 0)).select("snapshot_id")
-    polls = (distinct_polls(snapshots).join(usable, "snapshot_id", "left_semi")
-             .select("snapshot_id", "zone", "polled_at", "body",
-                     F.sha2("body", 256).alias("_digest"), F.length("body").alias("_len")))
-    firsts = polls.groupBy("_digest", "_len").agg(F.min("snapshot_id").alias("first_snapshot_id"))
-    later = polls.join(firsts, ["_digest", "_len"]).where(F.col("snapshot_id") > F.col("first_snapshot_id"))
-    first_bodies = polls.select(F.col("snapshot_id").alias("first_snapshot_id"), F.col("body").alias("_first_body"))
-    return (later.join(first_bodies, "first_snapshot_id")
-            .where(F.col("body") == F.col("_first_body"))
+def repeated_snapshot_bodies(snapshots: DataFrame) -> DataFrame:
+    """Accepted polls with cars whose body repeats the body of a smaller
+    snapshot_id.  Bodies are compared by their SHA-256 digests."""
+    summary = poll_summary(snapshots.withColumn("_digest", F.unhex(F.sha2("body", 256))), keep=("_digest",))
+    polls = summary.where(F.col("n_cars") > 0).select("snapshot_id", "zone", "polled_at", "_digest")
+    firsts = (polls.groupBy("_digest").agg(F.min("snapshot_id").alias("first_snapshot_id"), F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1))
+    return (polls.join(firsts, "_digest").where(F.col("snapshot_id") > F.col("first_snapshot_id"))
             .select("snapshot_id", "first_snapshot_id", "zone", "polled_at"))
 
 

@@ -2,20 +2,19 @@
 
 The readings store is a folder of Parquet tables partitioned by ingest batch::
 
-    <root>/readings/batch=<n>/   readings of batch n
-    <root>/polls/batch=<n>/      every poll of batch n with its reason
-                                 (NULL when accepted) and cars stored
-    <root>/ids/batch=<n>/        the largest reading id after batch n
-
-Each batch parses its bodies once: distinct polls are exploded into a
-staging folder of projected car rows (below ``<root>/staging``, removed
-when the batch is stored), and the poll log, ids and readings are computed
-from it without touching the bodies again.
-
-A batch overwrites only its own partitions, so rerunning it after a failure
-replaces its rows instead of adding more.  Reading ids continue from the
-largest id of earlier batches, and polls already stored by an earlier batch
-are skipped, so a file delivered twice adds nothing.
+    <root>/cars/batch=<n>/     cars of the accepted polls of batch n, under
+                               their snapshot_id and position in the car list
+    <root>/polls/batch=<n>/    every poll of batch n with its reason
+                               (NULL when accepted) and cars stored
+
+Reading ids number all cars by snapshot_id and position.  They are derived
+from the poll log when readings are read, so they depend only on which polls
+have landed, never on how the polls were cut into files and batches.
+
+Each batch parses its bodies once, into a staging folder of projected car rows
+that is removed when the batch is stored.  A batch overwrites only its own
+partitions, so rerunning it after a failure replaces its rows, and polls
+stored by an earlier batch are skipped, so a file delivered twice adds nothing.
 """
 
 import uuid
@@ -24,12 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from fleetscope import schema
 from fleetscope.functions.json_fields import allow_repeated_keys
-from fleetscope.operators.ordering import running_before
-from fleetscope.operators.snapshots import polls_from_staged, readings_from_staged, staged_cars
+from fleetscope.operators.snapshots import accepted_cars, number_readings, polls_from_staged, staged_cars
 from fleetscope.sources.storage import exists, remove_own
 
-ID_LOG = T.StructType([T.StructField("last_id", T.LongType())])
-
 POLL_LOG = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("zone", T.LongType()),
@@ -40,25 +36,22 @@ POLL_LOG = T.StructType([
     T.StructField("n_cars", T.LongType()),
 ])
 
+CARS = T.StructType([T.StructField("snapshot_id", T.LongType()), T.StructField("pos", T.IntegerType()),
+                     *[f for f in schema.READINGS.fields if f.name != "id"]])
+
 
 def _with_batch(s: T.StructType) -> T.StructType:
     return T.StructType(list(s.fields) + [T.StructField("batch", T.LongType())])
 
 
-def poll_offsets(polls: DataFrame) -> DataFrame:
-    """``_offset`` per accepted poll: cars of accepted polls with a smaller
-    snapshot_id.  A chunked prefix sum, so no task sees every poll."""
-    accepted = polls.where(F.col("reason").isNull()).select("snapshot_id", "n_cars")
-    summed = running_before(accepted, "snapshot_id", "n_cars", F.sum, "_offset")
-    return summed.select("snapshot_id", F.coalesce("_offset", F.lit(0)).cast("long").alias("_offset"))
-
-
 def ingest_snapshots(snapshots: DataFrame, high_water: int = 0) -> DataFrame:
     """Readings of the accepted polls, numbered from ``high_water + 1`` by
-    snapshot_id, then position in the car list."""
+    snapshot_id, then position in the car list.  Nothing is stored, so bodies
+    are parsed for the polls and again for their cars."""
     allow_repeated_keys(snapshots.sparkSession)
     staged = staged_cars(snapshots)
-    return readings_from_staged(staged, poll_offsets(polls_from_staged(staged)), high_water)
+    polls = polls_from_staged(staged)
+    return number_readings(accepted_cars(staged, polls), polls, high_water)
 
 
 class ReadingsStore:
@@ -67,32 +60,26 @@ class ReadingsStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.readings_path = f"{root}/readings"
+        self.cars_path = f"{root}/cars"
         self.polls_path = f"{root}/polls"
-        self.ids_path = f"{root}/ids"
 
     def ensure(self) -> "ReadingsStore":
         """Create the empty tables if absent; existing rows are left alone."""
-        for path, s in ((self.readings_path, schema.READINGS), (self.polls_path, POLL_LOG),
-                        (self.ids_path, ID_LOG)):
+        for path, s in ((self.cars_path, CARS), (self.polls_path, POLL_LOG)):
             if not exists(self.spark, path):
                 empty = self.spark.createDataFrame([], _with_batch(s))
                 empty.write.mode("append").partitionBy("batch").parquet(path)
         return self
 
-    def _read(self, path, s, before=None, only=None) -> DataFrame:
-        df = self.spark.read.schema(_with_batch(s)).parquet(path)
-        if before is not None:
-            df = df.where(F.col("batch") < F.lit(before))
-        if only is not None:
-            df = df.where(F.col("batch") == F.lit(only))
-        return df
+    def _read(self, path: str, s: T.StructType) -> DataFrame:
+        return self.spark.read.schema(_with_batch(s)).parquet(path)
 
-    def readings(self, before=None, only=None) -> DataFrame:
-        return self._read(self.readings_path, schema.READINGS, before, only).select(*schema.READING_COLUMNS)
+    def readings(self, after: int = 0) -> DataFrame:
+        """All stored readings, with ids from ``after + 1``."""
+        return number_readings(self._read(self.cars_path, CARS), self.polls(), after)
 
-    def polls(self, before=None, only=None) -> DataFrame:
-        return self._read(self.polls_path, POLL_LOG, before, only).drop("batch")
+    def polls(self) -> DataFrame:
+        return self._read(self.polls_path, POLL_LOG).drop("batch")
 
     def quarantine(self) -> DataFrame:
         """Rejected polls with their reason."""
@@ -103,51 +90,34 @@ class ReadingsStore:
         """Cars stored per accepted poll."""
         return self.polls().where(F.col("reason").isNull()).select("snapshot_id", "zone", "polled_at", "n_cars")
 
-    def high_water(self, before: int) -> int:
-        """Largest reading id stored by batches before ``before`` (0 if none),
-        from the one-row-per-batch id log."""
-        top = self._read(self.ids_path, ID_LOG, before=before).agg(F.max("last_id")).first()[0]
-        return int(top or 0)
-
-    def _log_last_id(self, last_id: int, batch_id: int) -> None:
-        self._write(self.spark.createDataFrame([(int(last_id),)], ID_LOG), self.ids_path, batch_id)
-
-    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
-        # the folder of the batch itself, so that a rerun without rows clears it too
-        df.drop("batch").write.mode("overwrite").parquet(f"{path}/batch={int(batch_id)}")
-
-    def write_readings(self, readings: DataFrame, batch_id: int) -> None:
-        """Store ``readings`` as batch ``batch_id``, replacing an earlier run of it."""
-        self.ensure()
-        self._write(readings.select(*schema.READING_COLUMNS), self.readings_path, batch_id)
-        top = self.readings(only=batch_id).agg(F.max("id")).first()[0]
-        self._log_last_id(max(int(top or 0), self.high_water(batch_id)), batch_id)
+    def _new_polls(self, polls: DataFrame, batch_id: int) -> DataFrame:
+        """The polls that no earlier batch has stored.  Only log entries within
+        the batch's range of snapshot_ids are read."""
+        first, last = polls.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+        known = self._read(self.polls_path, POLL_LOG).where(
+            (F.col("batch") < batch_id) & F.col("snapshot_id").between(F.lit(first), F.lit(last)))
+        return polls.join(known, "snapshot_id", "left_anti")
 
     def ingest(self, snapshots: DataFrame, batch_id: int, strict: bool = False) -> None:
         """Ingest one batch of landed snapshots: log every new poll with its
-        reason, then append the readings of the accepted ones.  With
-        ``strict``, a batch holding any failing poll raises before the
-        readings table or the poll log is written."""
+        reason and store the cars of the accepted ones.  With ``strict``, a
+        batch holding any failing poll raises before either is written."""
         allow_repeated_keys(self.spark)
         allow_repeated_keys(snapshots.sparkSession)
         self.ensure()
-        known = self.polls(before=batch_id).select("snapshot_id")
-        fresh = snapshots.join(known, "snapshot_id", "left_anti")
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        staged_cars(fresh).drop("car").write.parquet(staging)
+        staged_cars(snapshots).write.parquet(staging)
         staged = self.spark.read.parquet(staging)
-        polls = polls_from_staged(staged)
+        polls = self._new_polls(polls_from_staged(staged), batch_id)
         if strict:
             bad = polls.where(F.col("reason").isNotNull()).select("snapshot_id", "reason").limit(5).collect()
             if bad:
                 remove_own(self.spark, staging)
                 raise ValueError(f"batch {batch_id} holds failing polls: "
                                  + ", ".join(f"{r.snapshot_id} ({r.reason})" for r in bad))
-        self._write(polls, self.polls_path, batch_id)
-        logged = self.polls(only=batch_id)
-        high_water = self.high_water(batch_id)
-        stored = logged.agg(F.sum("n_cars")).first()[0] or 0
-        readings = readings_from_staged(staged, poll_offsets(logged), high_water)
-        self._write(readings.select(*schema.READING_COLUMNS), self.readings_path, batch_id)
-        self._log_last_id(high_water + stored, batch_id)
+        # the folders of the batch itself, so that a rerun without rows clears them too
+        log = f"{self.polls_path}/batch={int(batch_id)}"
+        polls.write.mode("overwrite").parquet(log)
+        cars = accepted_cars(staged, self.spark.read.schema(POLL_LOG).parquet(log))
+        cars.select(*CARS.fieldNames()).write.mode("overwrite").parquet(f"{self.cars_path}/batch={int(batch_id)}")
         remove_own(self.spark, staging)

@@ -57,8 +57,8 @@ class VersionedTable:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (never a path
-    taken from an argument, a setting or the data)."""
+    """Delete a folder that the caller created in the same run, under a new
+    name that it made up for it."""
     jpath, fs = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)

@@ -7,9 +7,10 @@ import pandas as pd
 from fleetscope import schema
 from fleetscope.operators.fleet import fleet_stats
 from fleetscope.operators.quality import parsed_positions
-from fleetscope.plans.ingest import ReadingsStore
+from fleetscope.plans.ingest import ReadingsStore, ingest_snapshots
 from fleetscope.plans.reports import car_history_lines
 from fleetscope.sources.collector import collect_snapshots
+from fleetscope.streaming.ingest_stream import start_snapshot_ingest
 from fleetscope.streaming.stats_stream import current_fleet_stats, start_fleet_stats
 
 T0 = datetime.datetime(2025, 10, 1, 8, 10, 3)
@@ -58,6 +59,16 @@ def test_rerun_without_accepted_polls_clears_the_batch(spark, tmp_path):
     assert (store.readings().count(), store.quarantine().count()) == (0, 1)
 
 
+def test_ingested_ids_do_not_depend_on_files(spark, data_dir, tmp_path):
+    snapshots = spark.read.schema(schema.SNAPSHOTS).parquet(f"{data_dir}/sf0.001/snapshots.parquet")
+    landing = str(tmp_path / "landing")
+    snapshots.repartition(3).write.parquet(landing)
+    start_snapshot_ingest(spark, landing, str(tmp_path / "store"), str(tmp_path / "progress"), available_now=True,
+                          max_files_per_trigger=1).awaitTermination()
+    streamed = ReadingsStore(spark, str(tmp_path / "store")).readings()
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, ingest_snapshots(snapshots).collect()))
+
+
 def test_unusable_positions_are_null(spark):
     for text in ("n/a", "", "1,2,3", "50.1\x85", "1e1", None):
         row = parsed_positions(reading(spark, id=1, car_id=1, lat=text, lng="19.9")).first()

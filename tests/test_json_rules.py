@@ -6,7 +6,7 @@ import json
 import pytest
 
 from fleetscope import schema
-from fleetscope.operators.snapshots import checked_polls, poll_summary
+from fleetscope.operators.snapshots import poll_summary
 from fleetscope.plans.ingest import ingest_snapshots
 from fleetscope.functions.json_fields import allow_repeated_keys
 
@@ -45,6 +45,21 @@ def test_conversions(spark):
     assert (b.id, b.car_id, b.fuel, b.range, b.available) == (2, 8, None, None, False)
 
 
+@pytest.mark.parametrize("number,text", [
+    ("19.94454399999999912", "19.944544"), ("1.5e-7", "1.5e-07"), ("-50.25", "-50.25"), ("50", "50"),
+    ("0.1", "0.1"), ("12345678901234567890", "12345678901234567890"), ("50.0", "50"), ("1e2", "100.0")])
+def test_numbers_in_text_fields(spark, number, text):
+    assert ingest_snapshots(snaps(spark, ['{"cars": [{"id": 1, "lat": %s}]}' % number])).first().lat == text
+
+
+def test_large_numeric_strings_keep_every_digit(spark):
+    texts = {"9007199254740993.0": 9007199254740993, " -7.9 ": -7, ".5": 0, "-.5": 0, "5.": 5, "1e3": 1000,
+             "9223372036854775808": None, ".": None, "": None, "1 2": None}
+    cars = ", ".join('{"id": %d, "range": "%s"}' % (i, t) for i, t in enumerate(texts))
+    got = {r.car_id: r.range for r in ingest_snapshots(snaps(spark, ['{"cars": [' + cars + "]}"])).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_repeated_key_takes_last_value(spark):
     r = ingest_snapshots(snaps(spark, ['{"cars": [{"id": 1, "fuel": 10, "fuel": 20}], "cars": [{"id": 2, "fuel": 5}]}']))
     assert [(x.car_id, x.fuel) for x in r.collect()] == [(2, 5.0)]
@@ -56,6 +71,7 @@ def test_repeated_key_takes_last_value(spark):
     ('{"cars": [{"id": 1}', "bad_json"),
     ('{"cars": []} trailing', "bad_json"),
     ('{"cars": []}]', "bad_json"),
+    ('{"cars": []},"#end-of-body#"]garbage', "bad_json"),
     (None, "bad_json"),
     ("", "bad_json"),
     ("{}", "no_cars"),
@@ -73,7 +89,6 @@ def test_repeated_key_takes_last_value(spark):
 ])
 def test_rejection_reasons(spark, body, reason):
     polls = snaps(spark, [body])
-    assert checked_polls(polls).first().reason == reason
     assert poll_summary(polls).first().reason == reason
 
 

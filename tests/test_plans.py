@@ -35,8 +35,8 @@ def test_stats_read_only_needed_columns(spark, tables):
 def test_building_a_query_starts_no_job(spark, tables):
     spark.sparkContext.setJobGroup("building", "no job expected")
     built = [job(spark, tables) for job in (jobs.reading_pairs, jobs.unavailable_spells, jobs.car_history,
-                                            jobs.snapshot_poll_gaps, jobs.consumption_summary)]
-    assert len(built) == 5
+                                            jobs.consumption_summary)]
+    assert len(built) == 4
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
 
 
@@ -49,6 +49,15 @@ def test_pairs_shuffle_readings_once_without_hot_cars(spark, tables):
     assert "SinglePartition" not in final
 
 
+@pytest.mark.parametrize("job", [jobs.snapshot_rejects, jobs.snapshot_receipts, jobs.explode_cars,
+                                 jobs.repeated_snapshot_bodies, jobs.poll_coverage])
+def test_bodies_are_never_sorted_or_shuffled(spark, tables, job):
+    text = job(spark, tables)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moves = [part for part in text.split("\n\n") if any(f") {op}" in part.split("\n")[0] for op in ("Sort", "Exchange"))]
+    assert moves and not any("body#" in part for part in moves)
+
+
 def test_approx_unique_cars_within_five_percent(spark, tables):
     est = jobs.approx_unique_cars_daily(spark, tables).toPandas().set_index("day")["est_cars"]
     r = pd.read_parquet(os.path.join(tables, "car_readings.parquet"))
