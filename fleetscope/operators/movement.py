@@ -15,7 +15,7 @@ def distance_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
     north = F.sin(F.radians(F.col(lat2) - F.col(lat1)) / 2)
     east = F.sin(F.radians(F.col(lng2) - F.col(lng1)) / 2)
     part = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), part)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part)))
 
 
 def car_trip_segments(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

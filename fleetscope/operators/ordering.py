@@ -23,7 +23,8 @@ from fleetscope.functions.times import epoch_micros
 ROWS_PER_SLICE = 1 << 20
 # A key is cut into this many slices at most; larger keys get larger slices.
 MAX_SLICES = 4096
-# Rows of a key whose times place the cuts.  They only balance the slices.
+# The cuts of a key lie at quantiles of about this many of its times, at most
+# twice as many.  They only balance the slices; results never depend on them.
 ROWS_FOR_CUTS = 1 << 17
 # log2 of the key range per chunk for running aggregates over unique keys.
 CHUNK_BITS = 20
@@ -48,14 +49,13 @@ def slice_cuts(df: DataFrame, key: str, ts: str, tie: str, rows_per_slice: int =
     a trillion rows give about 16 MB."""
     huge = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_slice)
     every = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_n") / F.lit(ROWS_FOR_CUTS)))
-    spread = [i / MAX_SLICES for i in range(1, MAX_SLICES)]
     times = (df.select(key, ts, tie).join(F.broadcast(huge), key)
              .where(F.pmod(F.xxhash64(tie), every) == 0)
-             .groupBy(key).agg(F.max("_n").alias("_n"), F.percentile_approx(ts, spread, 10 * MAX_SLICES).alias("_times")))
+             .groupBy(key).agg(F.max("_n").alias("_n"), F.sort_array(F.collect_list(ts)).alias("_times")))
     slices = F.least(F.ceil(F.col("_n") / F.lit(rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
     return times.select(key, F.transform(
         F.sequence(F.lit(1), slices - 1),
-        lambda i: F.get("_times", (i * MAX_SLICES / slices).cast("int") - 1)).alias("_cuts"))
+        lambda i: F.get("_times", (i.cast("long") * F.size("_times") / slices).cast("int") - 1)).alias("_cuts"))
 
 
 def time_slices(df: DataFrame, key: str, ts: str, cuts: DataFrame, how: str = "left") -> DataFrame:
