@@ -22,12 +22,15 @@ RANDOM = "random"
 #: Strings that are tested, and the share of true random strings that may be lost as words.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 FALSE_DISCOVERIES = 0.05
-#: Encodings: name, pattern of the whole string, alphabet in order.
+#: Encodings: name, pattern of the whole string, alphabet in order.  Small letters without a digit are
+#: nearly always words, so they are tested as base62, where a missing digit or capital counts against them.
 ENCODINGS = [
     ("hex", "^[0-9a-f]+$", "0123456789abcdef"),
     ("HEX", "^[0-9A-F]+$", "0123456789ABCDEF"),
     ("base32", "^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("base36", "^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
+    ("small base32", "^(?=.*[2-7])[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
+    ("small base36", "^(?=.*[0-9])[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789"),
     ("base62", "^[A-Za-z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     ("base64url", "^[A-Za-z0-9_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
     ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
