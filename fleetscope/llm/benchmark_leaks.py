@@ -4,7 +4,7 @@ An item counts as leaked where a passage of a document turns into it by a
 number of word edits within its error budget.  Cut into one piece more than
 the budget, such an item has at least one piece that the passage holds
 unchanged.  Exact hits of pieces therefore name every candidate, and Myers'
-bit-parallel distance decides.
+bit-parallel distance decides.  Short items have no budget and are one piece.
 """
 
 import re
@@ -17,21 +17,28 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 #: Share of an item's words that may be inserted, left out or replaced.
 ERROR_SHARE = 0.15
-#: Words of a piece that are looked up first; no piece is shorter.
+#: Words of a piece that are looked up first; only whole items may be shorter.
 PROBE = 3
-#: Items of fewer words occur by chance and are not looked for.
-LEAST_WORDS = 8
+#: Items of fewer words must occur unchanged.
+EXACT_BELOW = 8
 #: Characters of items that one pass over the corpus looks for.
 BLOCK_CHARS = 16_000_000
 
 LEAKS = ArrayType(StructType([StructField("item_id", LongType()), StructField("distance", IntegerType()),
                               StructField("end_word", IntegerType())]))
 _GAP = re.compile(r"[\W_]+")
+#: Letters of scripts without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def words(text: str) -> list:
-    """Lower-cased words without punctuation."""
-    return _GAP.sub(" ", text.lower()).split()
+    """Lower-cased words without punctuation.  In scripts without spaces each
+    letter is a word."""
+    text = text.lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return _GAP.sub(" ", text).split()
 
 
 def myers(item: list, passage: list) -> tuple:
@@ -59,13 +66,14 @@ class LeakFinder:
     """Finds a bounded block of items, given as (item_id, text) pairs."""
 
     def __init__(self, items: list):
-        self.items = [(i, w, int(len(w) * ERROR_SHARE))
-                      for i, w in ((i, words(t or "")) for i, t in items) if len(w) >= LEAST_WORDS]
+        self.items = [(i, w, int(len(w) * ERROR_SHARE) if len(w) >= EXACT_BELOW else 0)
+                      for i, w in ((i, words(t or "")) for i, t in items) if w]
         self.pieces = defaultdict(list)  # first words of a piece -> item, place of the piece in it
         for k, (_, item, budget) in enumerate(self.items):
             cuts = np.linspace(0, len(item), budget + 2).astype(int).tolist()
             for a, b in zip(cuts, cuts[1:]):
                 self.pieces[tuple(item[a:a + PROBE])].append((k, a, b))
+        self.short = sorted({len(piece) for piece in self.pieces if len(piece) < PROBE})
         self.seen = None
 
     def _probes(self, hashes: np.ndarray) -> np.ndarray:
@@ -90,9 +98,16 @@ class LeakFinder:
                 for k, a, b in self.pieces.get(tuple(doc[at:at + PROBE]), ()):
                     if doc[at:at + b - a] == self.items[k][1][a:b]:
                         near[k].add(at - a)
+        for size in self.short:
+            for at, piece in enumerate(zip(*(doc[j:] for j in range(size)))):
+                for k, _, _ in self.pieces.get(piece, ()):
+                    near[k].add(at)
         found = []
         for k, starts in near.items():
             item_id, item, budget = self.items[k]
+            if not budget:  # the one piece is the whole item
+                found.append({"item_id": item_id, "distance": 0, "end_word": min(starts) + len(item)})
+                continue
             spans = []
             for start in sorted(starts):
                 low, high = max(0, start - budget), start + len(item) + budget
@@ -133,8 +148,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, column: str = "leaks") -> Data
     """``docs`` with an array of leaked items: item_id, distance (word edits)
     and end_word.  All other columns and rows stay as they are.
 
-    Items of fewer than ``LEAST_WORDS`` words, null ones included, never match;
-    null texts hold no items.  Large item tables are searched in blocks.
+    Items without words, null ones included, never match; null texts hold no
+    items.  Large item tables are searched in blocks.
     """
     found = []
     for block in _item_blocks(items):
