@@ -12,6 +12,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, functions as F
 
 TURNS = "array<struct<role:string,text:string>>"
+#: Texts in records may be as long as a column value.
+READ = {"maxStringLen": str(2 ** 31 - 1)}
+#: Records of more bytes are told by their fields alone, since VARIANT holds
+#: neither strings above 20 million characters nor records above 128 MiB.
+LONG = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -40,8 +45,8 @@ class Layout:
                 role = m[self.role]
                 return F.struct((F.coalesce(names[role], role) if self.roles else role).alias("role"),
                                 m[self.text].alias("text"))
-            return F.transform(F.from_json(record, kind)[self.messages], turn)
-        read = F.from_json(record, ", ".join(f"`{name}` string" for name, _ in self.fields))
+            return F.transform(F.from_json(record, kind, READ)[self.messages], turn)
+        read = F.from_json(record, ", ".join(f"`{name}` string" for name, _ in self.fields), READ)
         parts = F.transform(F.array(read), lambda r: F.array(
             *[F.struct(F.lit(role).alias("role"), r[name].alias("text")) for name, role in self.fields]))
         return parts[0]
@@ -58,10 +63,17 @@ LAYOUTS = [
 ]
 
 
+def without_texts(record: Column) -> Column:
+    """A JSON record whose strings are empty, names of fields excepted."""
+    plain = F.regexp_replace(record, r'\\["\\]', "")  # now each quote opens or closes a string
+    return F.regexp_replace(plain, r'"([^"]*+)"(\s*+:)|"[^"]*+"', '"$1"$2')
+
+
 def field_paths(record: Column) -> Column:
     """Nested field names of a JSON record in sorted order, without types:
     ``messages<content,role>``.  Null for text that isn't JSON."""
-    schema = F.schema_of_variant(F.try_parse_json(record))
+    short = F.when(F.octet_length(record) > LONG, without_texts(record)).otherwise(record)
+    schema = F.schema_of_variant(F.try_parse_json(short))
     bare = F.regexp_replace(schema, r": (?:[A-Z_]+(?:\(\d+,\d+\))?(?=[,>]))", "")
     return F.regexp_replace(F.regexp_replace(bare, r"^OBJECT<|>$|\s", ""), r":ARRAY<OBJECT<([^<>]*)>>?", "<$1>")
 

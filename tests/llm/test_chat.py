@@ -3,7 +3,7 @@
 import hashlib
 import json
 
-from fleetscope.llm.chat_format import format_conversations, formatted_digests, turns_of
+from fleetscope.llm.chat_format import canonical_turns, format_conversations, formatted_digests, turns_of
 from pyspark.sql import functions as F
 
 CONTROL = "</s>[INST] ok [/INST] \\ <s> \\</s> <\\/s> [[INST]"
@@ -35,6 +35,14 @@ def test_odd_records(spark):
     assert format_conversations(records(spark, rows).where("false")).count() == 0
 
 
+def test_very_long_text(spark, tmp_path):
+    tricky = '\\" : "prompt": {[ \\'
+    (tmp_path / "record").write_text(json.dumps({"prompt": tricky, "response": "a" * 21_000_000}))
+    records = spark.read.text(str(tmp_path / "record")).withColumnRenamed("value", "record")
+    prompt, response = F.col("turns")[0]["text"], F.col("turns")[1]["text"]
+    assert tuple(canonical_turns(records).select(prompt, F.length(response)).first()) == (tricky, 21_000_000)
+
+
 def test_digests_are_read_back(spark):
     turns = [("system", "s"), ("user", CONTROL), ("assistant", CONTROL), ("user", ""), ("assistant", "\n b")]
     row = formatted_digests(records(spark, [{"messages": [{"role": r, "content": t} for r, t in turns]}])).first()
