@@ -7,7 +7,7 @@ operator's whole result: ids, positions, scores and digests in place of texts.
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetscope.llm import (benchmark_leaks, class_ngrams, curve_packing, fingerprints, language_model_ppm,
-                            quality_network, secrets, token_files, vector_search)
+                            quality_network, ranked_search, secrets, token_files, vector_codebooks, vector_search)
 from fleetscope.llm.tables import fold, read_table
 from fleetscope.llm.token_ids import default_tokenizer, ids_crc32
 
@@ -84,3 +84,20 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint and the near-duplicate group of every document."""
     found = fingerprints.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, radius=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item, by the terms they share."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as 16 entries of learned codebooks, with its error and that
+    of all vectors with the same label."""
+    codes, books = vector_codebooks.compress(read_table(spark, tables_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.when(
+        F.count("error") == F.count("*"), F.try_sum("error")).try_cast("long").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), F.col("error").try_cast("long").alias("error"), "label_error",
+        F.sha2(F.lit(books.text()), 256).alias("codebooks_sha256"))
