@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetscope.functions.times import hour_of, micros_between
-from fleetscope.operators.ordering import ROWS_PER_SLICE, order_key, with_previous, with_sequence
+from fleetscope.operators.ordering import ROWS_PER_SLICE, order_key, slice_cuts, with_previous, with_sequence
 from fleetscope.operators.pairs import pairs_with
 from fleetscope.operators.quality import with_position
 
@@ -24,7 +24,8 @@ def car_trip_segments(readings: DataFrame, rows_per_slice: int = ROWS_PER_SLICE)
     positions in its whole history lie further than one apart."""
     rows = with_position(readings).select("car_id", "id", "timestamp", "fuel", "available", "lat_deg", "lng_deg")
     free = with_sequence(rows, "car_id", "timestamp", "id", rows_per_slice=rows_per_slice).where("available")
-    pairs = with_previous(free, "car_id", "timestamp", "id", ["seq", "fuel", "lat_deg", "lng_deg"], rows_per_slice)
+    cuts = slice_cuts(readings.where("available"), "car_id", "timestamp", "id", rows_per_slice)
+    pairs = with_previous(free, "car_id", "timestamp", "id", ["seq", "fuel", "lat_deg", "lng_deg"], rows_per_slice, cuts)
     between = F.col("seq") - F.col("prev_seq") - 1
     return pairs.where(between > 0).select(
         "car_id", F.col("prev_id").alias("start_id"), F.col("id").alias("end_id"),

@@ -2,13 +2,17 @@
 
 Change detection needs each car's readings in time order, but a single car can
 hold a large share of the table, so a window partitioned by car alone would
-sort that car in one task.  Keys with more than ``rows_per_slice`` rows are
-therefore cut into time slices of about equal row counts, however unevenly
-their rows lie in time.  Windows are partitioned by ``(key, slice)``; the only
-information that crosses slices is one row per slice.
+sort that car in one task.  Keys with more than about ``rows_per_slice`` rows
+are therefore cut into time slices of about equal row counts, however unevenly
+their rows lie in time, and windows are partitioned by ``(key, slice)``.
 
-All of this is one lazy plan.  Its parts for huge keys join with the list of
-those keys, so adaptive execution drops them when the list turns out empty.
+The cuts are times of real rows, drawn from a small sample.  Each slice ends
+with the rows at its cut, so these rows are all that the next slice needs to
+know: they are copied into it on their way into the shuffle.
+
+All of this is one lazy plan that reads the rows twice, the first time only the
+columns for the sample, and shuffles them once.  Tables too small to hold a huge
+key, by the optimizer's size estimate, are read once.
 
 Running aggregates in global id order (row numbers, late-arrival detection)
 use the same idea with fixed chunks of ``2**chunk_bits`` consecutive key
@@ -18,14 +22,17 @@ values: unique keys put at most that many rows in a chunk.
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetscope.functions.times import epoch_micros
+from fleetscope.sources.tables import estimated_bytes
 
 # Rows of one key that a single window task sorts.
 ROWS_PER_SLICE = 1 << 20
 # A key is cut into this many slices at most; larger keys get larger slices.
 MAX_SLICES = 4096
-# The cuts of a key lie at quantiles of about this many of its times, at most
-# twice as many.  They only balance the slices; results never depend on them.
-ROWS_FOR_CUTS = 1 << 17
+# The sample holds about so many rows of each slice, and of each key so many at
+# most.  It only balances the slices; results never depend on it.
+SAMPLED_PER_SLICE, SAMPLED_PER_KEY = 1 << 12, 1 << 16
+# Bytes that the optimizer expects of a row at least.
+BYTES_PER_ROW = 4
 # log2 of the key range per chunk for running aggregates over unique keys.
 CHUNK_BITS = 20
 
@@ -42,55 +49,67 @@ def order_key(ts: str = "timestamp", tie: str = "id") -> Column:
             + shifted).cast("decimal(38,0)")
 
 
+def may_need_slices(df: DataFrame, rows_per_slice: int) -> bool:
+    """Whether a key of ``df`` may have more than about ``rows_per_slice`` rows."""
+    return estimated_bytes(df) > rows_per_slice * BYTES_PER_ROW
+
+
 def slice_cuts(df: DataFrame, key: str, ts: str, tie: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """``_cuts`` for each key with more than ``rows_per_slice`` rows: the times
-    that end its slices, the last one left out.  There are fewer cuts than
+    """``_cuts`` for each key with more than about ``rows_per_slice`` rows: the
+    times that end its slices, the last one left out.  There are fewer cuts than
     ``2 * rows / rows_per_slice`` over all keys, so the result may be broadcast:
     a trillion rows give about 16 MB."""
-    huge = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_slice)
-    every = F.greatest(F.lit(1).cast("long"), F.floor(F.col("_n") / F.lit(ROWS_FOR_CUTS)))
-    times = (df.select(key, ts, tie).join(F.broadcast(huge), key)
-             .where(F.pmod(F.xxhash64(tie), every) == 0)
-             .groupBy(key).agg(F.max("_n").alias("_n"), F.sort_array(F.collect_list(ts)).alias("_times")))
-    slices = F.least(F.ceil(F.col("_n") / F.lit(rows_per_slice)), F.lit(MAX_SLICES)).cast("int")
-    return times.select(key, F.transform(
+    every = max(1, rows_per_slice // SAMPLED_PER_SLICE)
+    drawn = df.select(key, ts, F.xxhash64(tie).alias("_h")).where(F.pmod("_h", F.lit(every)) == 0)
+    # one time for each slot bounds the list of a key; rows are counted all the same
+    slots = (drawn.groupBy(key, F.pmod(F.xxhash64("_h"), F.lit(SAMPLED_PER_KEY)).alias("_slot"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.max_by(ts, "_h").alias("_t")))
+    huge = (slots.groupBy(key).agg((F.sum("_n") * every).alias("_n"), F.sort_array(F.collect_list("_t")).alias("_times"))
+            .where(F.col("_n") > rows_per_slice))
+    slices = F.least(F.ceil(F.col("_n") / F.lit(rows_per_slice)), F.lit(MAX_SLICES), F.size("_times")).cast("int")
+    return huge.where(slices > 1).select(key, F.array_distinct(F.transform(
         F.sequence(F.lit(1), slices - 1),
-        lambda i: F.get("_times", (i.cast("long") * F.size("_times") / slices).cast("int") - 1)).alias("_cuts"))
+        lambda i: F.get("_times", (i.cast("long") * F.size("_times") / slices).cast("int") - 1))).alias("_cuts"))
 
 
-def time_slices(df: DataFrame, key: str, ts: str, cuts: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``_slice``: how many of its key's cuts lie before a row, found by
-    binary search; NULL for keys that have none.  Rows with the same key and
-    time share a slice.  ``how="inner"`` keeps only the keys with cuts."""
+def _with_cuts(df: DataFrame, key: str, ts: str, cuts: DataFrame, how: str) -> DataFrame:
+    """Add ``_cuts`` and ``_slice``: how many of them lie before a row, found by
+    binary search."""
     steps = F.array(*[F.lit(1 << b) for b in reversed(range(MAX_SLICES.bit_length() - 1))])
     before = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
         F.get("_cuts", found + step - 1) < F.col(ts), found + step).otherwise(found))
-    return (df.join(F.broadcast(cuts), key, how)
-            .withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), before)).drop("_cuts"))
+    return df.join(F.broadcast(cuts), key, how).withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), before))
+
+
+def time_slices(df: DataFrame, key: str, ts: str, cuts: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``_slice``, the number of a row's slice; NULL for keys that have no
+    cuts.  Rows with the same key and time share a slice.  ``how="inner"``
+    keeps only the keys with cuts."""
+    return _with_cuts(df, key, ts, cuts, how).drop("_cuts")
 
 
 def with_previous(df: DataFrame, key: str, ts: str, tie: str, cols,
-                  rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+                  rows_per_slice: int = ROWS_PER_SLICE, cuts: DataFrame = None) -> DataFrame:
     """Every row with ``prev_<c>`` columns holding the previous row of the same
     ``key`` in ``(ts, tie)`` order, for ``c`` in ``ts``, ``tie`` and ``cols``.
     The first row of a key has NULL ``prev_<tie>``.
 
-    The last row of each slice is carried into the next non-empty slice of
-    the same key, where it sorts first; the window inside a slice then sees
-    the true predecessor of every row."""
+    ``cuts`` may give the result of :func:`slice_cuts` for the same rows, where
+    it can be had from a cheaper plan than ``df``."""
     carried = [ts, tie] + [c for c in cols if c not in (ts, tie)]
-    cuts = slice_cuts(df, key, ts, tie, rows_per_slice)
-    order = order_key(ts, tie)
-    last = (time_slices(df, key, ts, cuts, "inner").groupBy(key, _SLICE)
-            .agg(*[F.max_by(c, order).alias(c) for c in carried]))
-    nxt = F.lead(_SLICE).over(Window.partitionBy(key).orderBy(_SLICE))
-    carry = (last.withColumn("_next", nxt).where(F.col("_next").isNotNull())
-             .select(key, F.col("_next").alias(_SLICE), *carried, F.lit(True).alias("_carry")))
-    rows = time_slices(df, key, ts, cuts).withColumn("_carry", F.lit(False))
-    both = rows.unionByName(carry, allowMissingColumns=True)
+    if not may_need_slices(df, rows_per_slice):
+        w = Window.partitionBy(key).orderBy(ts, tie)
+        return df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carried])
+    if cuts is None:
+        cuts = slice_cuts(df, key, ts, tie, rows_per_slice)
+    own = F.col(_SLICE)
+    ends_slice = F.get("_cuts", own) == F.col(ts)
+    rows = _with_cuts(df, key, ts, cuts, "left").select(
+        "*", F.explode(F.when(ends_slice, F.array(own, own + 1)).otherwise(F.array(own))).alias("_in"))
+    rows = rows.withColumn("_carry", F.coalesce(F.col("_in") > own, F.lit(False))).drop(_SLICE, "_cuts")
     w = Window.partitionBy(key, _SLICE).orderBy(ts, tie)
-    prevs = [F.lag(c).over(w).alias(f"prev_{c}") for c in carried]
-    return both.select("*", *prevs).where(~F.col("_carry")).drop("_carry", _SLICE)
+    return (rows.withColumnRenamed("_in", _SLICE).select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carried])
+            .where(~F.col("_carry")).drop("_carry", _SLICE))
 
 
 def with_sequence(df: DataFrame, key: str, ts: str, tie: str, out: str = "seq",
@@ -101,6 +120,10 @@ def with_sequence(df: DataFrame, key: str, ts: str, tie: str, out: str = "seq",
     including each row.  Slices continue from the counts of earlier slices;
     there is one such count per slice, so they may be broadcast like the cuts."""
     flagged = F.lit(0) if flag is None else F.coalesce(flag.cast("int"), F.lit(0))
+    if not may_need_slices(df, rows_per_slice):
+        w = Window.partitionBy(key).orderBy(ts, tie)
+        seen = F.sum(flagged).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        return df.select("*", F.row_number().over(w).cast("long").alias(out), *([] if flag is None else [seen.alias(flag_out)]))
     df = df.withColumn("_flag", flagged)
     cuts = slice_cuts(df, key, ts, tie, rows_per_slice)
     before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

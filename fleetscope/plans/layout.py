@@ -10,17 +10,12 @@ over several files instead of one bucket.
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schema
-from fleetscope.sources.tables import scan_readings
+from fleetscope.sources.tables import estimated_bytes, scan_readings
 
 CLUSTER_KEY = ("car_id", "timestamp", "id")
 BYTES_PER_FILE = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def cluster_readings(readings: DataFrame, path: str, files: int = None) -> None:
     """Write the readings to ``path`` clustered by car and time, about
     ``BYTES_PER_FILE`` per file unless ``files`` is given; the source is not

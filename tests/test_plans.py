@@ -44,11 +44,19 @@ def test_pairs_shuffle_readings_once_without_hot_cars(spark, tables):
     pairs = reading_pairs(read_table(spark, tables, "car_readings"))
     pairs.collect()
     final = plan(pairs).split("== Initial Plan ==")[0]
-    sorted_rows = [line for line in final.splitlines() if "Exchange hashpartitioning(car_id" in line and "_slice" in line]
+    sorted_rows = [line for line in final.splitlines() if "Exchange hashpartitioning(" in line]
     assert len(sorted_rows) == 1
+    assert final.count("Scan parquet") == 1
     assert "SinglePartition" not in final
 
 
+def test_pairs_read_readings_twice_with_hot_cars(spark, tables):
+    pairs = reading_pairs(read_table(spark, tables, "car_readings"), rows_per_slice=50)
+    assert len(pairs.collect()) > 0
+    scans = plan(pairs).split("== Initial Plan ==")[0].count("Scan parquet")
+    assert scans == 2
+
+
 @pytest.mark.parametrize("job", [jobs.snapshot_rejects, jobs.snapshot_receipts, jobs.explode_cars,
                                  jobs.repeated_snapshot_bodies, jobs.poll_coverage])
 def test_bodies_are_never_sorted_or_shuffled(spark, tables, job):
