@@ -13,11 +13,15 @@ from pyspark.sql import Column, functions as F
 # JSON value kinds as reported by schema_of_variant
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 # a numeric string: optional blanks, sign, digits with optional fraction, optional exponent
-_NUMERIC_TEXT = r"^[ \t\n\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\r]*$"
+_NUMERIC_TEXT = r"^[ \t\n\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\r]*\z"
 # one without an exponent: its sign and the digits before the point
-_WHOLE_PART = r"^[ \t\n\r]*([+-]?[0-9]*)(\.[0-9]*)?[ \t\n\r]*$"
-# JSON numbers with a fraction or an exponent
-_FRACTION_KIND = r"^(FLOAT|DOUBLE|DECIMAL\([0-9]+,[1-9])"
+_WHOLE_PART = r"^[ \t\n\r]*([+-]?[0-9]*)(\.[0-9]*)?[ \t\n\r]*\z"
+# JSON numbers with a fraction, even .0, or an exponent; integers beyond BIGINT are decimals of over 18 digits
+_FRACTION_KIND = r"^(FLOAT|DOUBLE|DECIMAL\(([0-9]|1[0-8]),0\)|DECIMAL\([0-9]+,[1-9])"
+
+# Spark's parser takes strings of up to 20 million characters
+LONGEST_STRING = 10_000_000
+_CHARACTER = r'(?s:[^"\\\x00-\x1F]|\\.)'
 
 
 def field(obj: Column, key: str) -> Column:
@@ -64,16 +68,18 @@ def as_double(v: Column, k: Column) -> Column:
 
 
 def as_text(v: Column, k: Column) -> Column:
-    """Strings unchanged, numbers as their shortest text that reads back as
-    the same value, other values as compact JSON; NULL for a missing or null
-    value."""
-    fraction = (k == "number") & F.schema_of_variant(v).rlike(_FRACTION_KIND)
-    shortest = F.try_variant_get(v, "$", "double").cast("string")
-    return (F.when(fraction, F.lower(F.regexp_replace(shortest, r"E-(\d)$", "E-0$1")))
-            .when(k.isin("string", "number"), _string(v))
+    """Strings unchanged, integers with all their digits, other values as
+    compact JSON; NULL for a missing or null value and for the numbers of
+    :func:`as_fraction`."""
+    return (F.when(k.isin("string", "number") & as_fraction(v, k).isNull(), _string(v))
             .when(k.isin("boolean", "object", "array"), F.to_json(v)))
 
 
+def as_fraction(v: Column, k: Column) -> Column:
+    """DOUBLE from a JSON number with a fraction, even .0, or an exponent."""
+    return F.when((k == "number") & F.schema_of_variant(v).rlike(_FRACTION_KIND), F.try_variant_get(v, "$", "double"))
+
+
 def truthy(v: Column, k: Column) -> Column:
     """Python truthiness of a JSON value: missing, null, false, numeric zero,
     "", [] and {} are false; everything else, even "false" or "0", is true."""
@@ -93,9 +99,10 @@ def parse_complete(text: Column) -> Column:
     The JSON parser stops after the first complete value, so the text is
     parsed as the first element of a two-element array whose second element
     is the text's own digest: trailing content breaks the array or displaces
-    the digest, which no text can hold.  Repeated keys keep their last value (the session must allow
-    duplicate keys, see :func:`allow_repeated_keys`).
+    the digest, which no text can hold.  Repeated keys keep their last value (the
+    session must allow duplicate keys, see :func:`allow_repeated_keys`).
     """
+    text = without_longest_strings(text)
     digest = F.md5(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), digest, F.lit('"]')))
     ends_right = ((F.try_variant_get(wrapped, "$[1]", "string") == digest)
@@ -103,6 +110,14 @@ def parse_complete(text: Column) -> Column:
     return F.when(ends_right, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def without_longest_strings(text: Column) -> Column:
+    """A JSON text in which strings longer than ``LONGEST_STRING`` are empty, so
+    that the rest can be parsed.  The pattern matches every string in turn, so
+    that quotes pair up, and only keeps what is in short ones."""
+    strings = f'"({_CHARACTER}{{0,{LONGEST_STRING}}}+)"|"{_CHARACTER}*+"'
+    return F.when(F.length(text) > LONGEST_STRING, F.regexp_replace(text, strings, '"$1"')).otherwise(text)
+
+
 def allow_repeated_keys(spark) -> None:
     """JSON objects in snapshot bodies may repeat a key; the last value counts.
     Spark rejects such objects unless this session setting is on."""

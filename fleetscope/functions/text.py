@@ -1,6 +1,8 @@
 """Text rendering and normalization of reading fields."""
 
+import sys
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
@@ -41,41 +43,44 @@ def grouped_integer(n) -> Column:
     return F.format_number(_c(n), 0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once.  What is inside runs as one
+    small function, so large expressions don't outgrow a compiled method."""
+    return F.transform(F.array(value), body)[0]
+
+
 def python_float_text(x) -> Column:
     """A double as Python's ``repr`` writes it: the shortest digits that read
     back as the same value, at least one fractional digit, and exponent form
     (1e-05, 1e+16) below 1e-4 or from 1e16 in magnitude."""
-    x = _c(x)
-    # up to 15 digits always read back, and trailing zeros are cut off below
-    candidates = [F.format_string(f"%.{p}e", x) for p in (14, 15, 16)]
-    sci = F.coalesce(*[F.when(c.cast("double") == x, c) for c in candidates])
-    pattern = r"^(-?)([0-9])(?:\.([0-9]*))?e([+-][0-9]+)$"
-    sign = F.regexp_extract(sci, pattern, 1)
-    digits_raw = F.concat(F.regexp_extract(sci, pattern, 2), F.regexp_extract(sci, pattern, 3))
-    trimmed = F.regexp_replace(digits_raw, "0+$", "")
-    digits = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
-    exp = F.regexp_extract(sci, pattern, 4).cast("int")
-    n = F.length(digits)
-    plain_pos = F.when(
-        n <= exp + 1,
-        F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0")),
-    ).otherwise(F.concat(F.call_function("substr", digits, F.lit(1), exp + 1), F.lit("."),
-                         F.call_function("substr", digits, exp + 2)))
-    plain_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    mantissa = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."),
-                                      F.call_function("substr", digits, F.lit(2)))
-                      ).otherwise(digits)
-    scientific = F.concat(mantissa, F.lit("e"), F.when(exp < 0, "-").otherwise("+"),
-                          F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string")))
-                          .otherwise(F.abs(exp).cast("string")))
-    body = (F.when((exp >= 0) & (exp < 16), plain_pos)
-            .when((exp < 0) & (exp >= -4), plain_neg)
-            .otherwise(scientific))
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(x), "nan")
-            .when(x == float("inf"), "inf")
-            .when(x == float("-inf"), "-inf")
-            .otherwise(F.concat(sign, body)))
+    def first_exact(v: Column, decimals) -> Column:
+        texts = [F.format_string(f"%.{p}e", v) for p in decimals]
+        return F.coalesce(*[F.when(t.cast("double") == v, t) for t in texts])
+
+    def shortest(v: Column) -> Column:
+        # normal doubles always read back from up to 15 digits, and zeros at the end are cut off;
+        # the smallest ones have fewer digits to tell them apart
+        return F.when((F.abs(v) < sys.float_info.min) & (v != 0), first_exact(v, range(17))).otherwise(first_exact(v, (14, 15, 16)))
+
+    def written(digits: Column, exp: Column) -> Column:
+        n, size = F.length(digits), F.abs(exp)
+        plain = F.when(n <= exp + 1, F.concat(F.rpad(digits, exp + 1, "0"), F.lit(".0"))).otherwise(
+            F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."), F.substring(digits, exp + 2, n)))
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), size - 1), digits)
+        mantissa = F.when(n > 1, F.concat(F.left(digits, F.lit(1)), F.lit("."), F.substring(digits, F.lit(2), n))).otherwise(digits)
+        power = F.concat(F.when(exp < 0, "e-").otherwise("e+"), F.when(size < 10, "0").otherwise(""), size.cast("string"))
+        return F.when((exp >= 0) & (exp < 16), plain).when((exp < 0) & (exp >= -4), small).otherwise(F.concat(mantissa, power))
+
+    def text(v: Column) -> Column:
+        def parts(t: Column) -> Column:
+            digits = F.regexp_replace(F.regexp_replace(F.substring_index(t, "e", 1), "[-.]", ""), "(?<=.)0+$", "")
+            exp = F.substring_index(t, "e", -1).cast("int")
+            body = let(F.struct(digits.alias("digits"), exp.alias("exp")), lambda s: written(s["digits"], s["exp"]))
+            return F.concat(F.when(t.startswith("-"), "-").otherwise(""), body)
+        return (F.when(F.isnan(v), "nan").when(v == float("inf"), "inf").when(v == float("-inf"), "-inf")
+                .otherwise(let(shortest(v), parts)))
+
+    return F.when(_c(x).isNotNull(), let(_c(x), text))
 
 
 def trim_ascii(text) -> Column:

@@ -2,7 +2,8 @@
 
 A poll is one ``snapshot_id``; landed copies of it are identical and count
 once.  Bodies are parsed where they are read and never shuffled or sorted:
-copies are merged afterwards, as narrow rows per poll or per car.  A poll fails whole, for the first failing rule in this order:
+copies are merged afterwards, as narrow rows per poll or per car.  A poll fails
+whole, for the first failing rule in this order:
 ``http_error`` (status 400 or more), ``bad_json`` (body missing or not one
 complete JSON value), ``no_cars`` (not an object, or ``cars`` missing, null or
 not an array) and ``bad_car_id`` (an element that is not an object, or whose
@@ -13,6 +14,7 @@ is a valid poll with no readings.
 from pyspark.sql import DataFrame, functions as F
 
 from fleetscope.functions import json_fields as J
+from fleetscope.functions.text import python_float_text
 from fleetscope.functions.times import micros_between
 from fleetscope.operators.ordering import ROWS_PER_SLICE, running_before, with_previous
 from fleetscope.schema import READING_COLUMNS
@@ -108,7 +110,8 @@ def explode_cars(snapshots: DataFrame) -> DataFrame:
 def project_cars(cars: DataFrame) -> DataFrame:
     """Map exploded car elements (``car`` VARIANT column) to reading columns.
     Field values and their JSON kinds are computed in a first projection so
-    each is evaluated once."""
+    each is evaluated once; fractions are written as text in a last one, when
+    the VARIANT values are gone."""
     keys = ["id", "fuel", "available", *TEXT_FIELDS, *INTEGER_FIELDS]
     staged = cars.select("*", *[J.field(F.col("car"), k).alias(f"_v_{k}") for k in keys])
     staged = staged.select("*", *[J.kind(F.col(f"_v_{k}")).alias(f"_k_{k}") for k in keys])
@@ -116,12 +119,15 @@ def project_cars(cars: DataFrame) -> DataFrame:
     def v(k):
         return F.col(f"_v_{k}"), F.col(f"_k_{k}")
 
-    out = [J.as_integer(*v("id")).alias("car_id")]
-    out += [J.as_text(*v(k)).alias(col) for k, col in TEXT_FIELDS.items()]
-    out += [J.as_integer(*v(k)).alias(col) for k, col in INTEGER_FIELDS.items()]
-    out += [J.as_double(*v("fuel")).alias("fuel"), J.truthy(*v("available")).alias("available")]
+    out = {"car_id": J.as_integer(*v("id"))}
+    out |= {col: J.as_text(*v(k)) for k, col in TEXT_FIELDS.items()}
+    out |= {col: J.as_integer(*v(k)) for k, col in INTEGER_FIELDS.items()}
+    out |= {"fuel": J.as_double(*v("fuel")), "available": J.truthy(*v("available"))}
+    fractions = [J.as_fraction(*v(k)).alias(f"_f_{col}") for k, col in TEXT_FIELDS.items()]
     rest = [c for c in cars.columns if c != "car"]
-    return staged.select(*rest, *out)
+    read = staged.select(*rest, *[value.alias(col) for col, value in out.items()], *fractions)
+    texts = {col: F.coalesce(col, python_float_text(f"_f_{col}")).alias(col) for col in TEXT_FIELDS.values()}
+    return read.select(*rest, *[texts.get(col, F.col(col)) for col in out])
 
 
 def zone_reported_mismatch(staged: DataFrame) -> DataFrame:

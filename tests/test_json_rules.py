@@ -47,7 +47,8 @@ def test_conversions(spark):
 
 @pytest.mark.parametrize("number,text", [
     ("19.94454399999999912", "19.944544"), ("1.5e-7", "1.5e-07"), ("-50.25", "-50.25"), ("50", "50"),
-    ("0.1", "0.1"), ("12345678901234567890", "12345678901234567890"), ("50.0", "50"), ("1e2", "100.0")])
+    ("0.1", "0.1"), ("12345678901234567890", "12345678901234567890"), ("50.0", "50.0"), ("1e2", "100.0"),
+    ("12345678.5", "12345678.5"), ("0.0", "0.0"), ("1e30", "1e+30"), ("-7", "-7")])
 def test_numbers_in_text_fields(spark, number, text):
     assert ingest_snapshots(snaps(spark, ['{"cars": [{"id": 1, "lat": %s}]}' % number])).first().lat == text
 
@@ -86,12 +87,27 @@ def test_repeated_key_takes_last_value(spark):
     ('{"cars": []}', None),
     ((301, '{"cars": [{"id": "4077.0"}]}'), None),
     (' {"cars": [{"id": 4077.0}]} \n', None),
+    ('{"cars": [{"id": "12\u0085"}]}', "bad_car_id"),
+    ('{"cars": [{"id": 1e30}]}', "bad_car_id"),
+    ('{"cars": [{"id": "1e400"}]}', "bad_car_id"),
 ])
 def test_rejection_reasons(spark, body, reason):
     polls = snaps(spark, [body])
     assert poll_summary(polls).first().reason == reason
 
 
+@pytest.mark.parametrize("longest", [30, 10_000_000])
+def test_bodies_with_long_strings(spark, monkeypatch, longest):
+    """Made-up bodies with a string that is longer than the JSON parser takes."""
+    from fleetscope.functions import json_fields
+    monkeypatch.setattr(json_fields, "LONGEST_STRING", longest)
+    long = "x" * (2 * longest + 1_000_000) + '\\"\\u00f3\\\\'
+    body = '{"note": "%s", "cars": [{"id": 1, "lat": [1, 2], "location": "a \\"b\\" c"}, {"id": "2"}]}'
+    cars = ingest_snapshots(snaps(spark, [body % long])).orderBy("id").collect()
+    assert [(r.car_id, r.lat, r.location) for r in cars] == [(1, "[1,2]", 'a "b" c'), (2, None, None)]
+    assert poll_summary(snaps(spark, [body % (long + "\n")])).first().reason == "bad_json"
+
+
 def test_whole_poll_rejected_and_ids_continue(spark):
     bodies = ['{"cars": [{"id": 1}, {"id": 2}]}', '{"cars": [{"id": 3}, {"id": null}]}', '{"cars": []}',
               '{"cars": [{"id": 4}, {"id": 4}]}']
