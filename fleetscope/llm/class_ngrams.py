@@ -2,13 +2,16 @@
 
 Exchange clustering assigns words to classes so that the classes of
 neighbouring words tell most about each other.  A text's probability is the
-product of class transitions and of word emissions within classes.  Frequent
-words are clustered one by one; all others are clustered in groups that share
-their last two bytes.
+product of class transitions and of word emissions within classes.
+
+The most frequent words are exchanged one by one, together with groups of all
+other words that share their last two bytes.  Each further common word then
+takes the class that fits its own neighbours, wherever it occurs.  Only words
+beyond those, and unseen ones, keep the class of their ending.
 
 Counts cover every training text.  Most tokens of a text are among the
-``COMMON`` most frequent words, whose counts travel to the tasks; the rest are
-looked up by a join.
+``COMMON`` most frequent words, whose counts and classes travel to the tasks;
+the counts of the rest are looked up by a join.
 """
 
 from collections import Counter
@@ -19,9 +22,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetscope.llm.tables import staged
 
-#: Words clustered one by one, groups of rarer words by their endings, and classes.
+#: Words exchanged one by one, groups of rarer words by their endings, and classes.
 CLUSTERED, ENDINGS, CLASSES = 600, 64, 40
-#: Words whose counts every task holds, and the longest such word in bytes.
+#: Words whose counts and classes every task holds, and the longest such word in bytes.
 COMMON, LONGEST = 100_000, 64
 #: Passes of the exchange over all words, at most.
 EXCHANGES = 8
@@ -167,6 +170,67 @@ def exchange_clusters(pairs: np.ndarray, classes: int) -> np.ndarray:
     return of
 
 
+class Classes(dict):
+    """Class of each common word; other words have that of their ending."""
+
+    size = CLASSES
+
+    def __init__(self, words: dict, endings: list):
+        super().__init__(words)
+        self.endings = endings
+
+    def __missing__(self, word: bytes) -> int:
+        return self.endings[ending(word)]
+
+    def __reduce__(self):
+        return Classes, (dict(self), self.endings)
+
+
+def fitting_classes(table: np.ndarray) -> np.ndarray:
+    """The class that most likely stands between two classes.  The end's class
+    takes no words."""
+    joint = np.log(table + 1)
+    alone = np.log(table.sum(0) + 1) + np.log(table.sum(1) + 1)
+    between = joint[:, None, :] + joint.T[None, :, :] - alone
+    return 1 + between[:, :, 1:].argmax(2)
+
+
+def neighbour_classes(texts: DataFrame, words: list, classes: Classes, fitting: np.ndarray) -> dict:
+    """The class of each of ``words`` that fits the most of its occurrences, by
+    the classes on both sides."""
+    number = {w: k for k, w in enumerate(words)}
+
+    def count(batches):
+        held, size = [], 0
+
+        def votes():
+            found, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array((found // CLASSES).astype("int32")),
+                                               pa.array((found % CLASSES).astype("int32")), pa.array(n)], names=["word", "class", "n"])
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                line = [END]
+                for text in batch.column("text").slice(start, 512).to_pylist():
+                    line.extend(tokens(text))
+                own = np.fromiter((number.get(w, -1) for w in line), np.int64, len(line))[1:-1]
+                of = np.fromiter(map(classes.__getitem__, line), np.int64, len(line))
+                asked = own >= 0
+                held.append((own * CLASSES + fitting[of[:-2], of[2:]])[asked])
+                size += len(held[-1])
+                if size > HELD * 8:
+                    yield votes()
+                    held, size = [], 0
+        if size:
+            yield votes()
+
+    found = texts.select("text").mapInArrow(count, "word int, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    # of equal counts the first class wins; the order fits a whole number
+    order = F.col("n") * CLASSES + (CLASSES - 1 - F.col("class"))
+    best = found.groupBy("word").agg(F.max_by("class", order).alias("class")).toArrow()
+    return {words[w]: c for w, c in zip(best["word"].to_pylist(), best["class"].to_pylist())}
+
+
 class ClassModel:
     """Counts and frozen class probabilities of a training corpus."""
 
@@ -176,23 +240,27 @@ class ClassModel:
         self.tokens = sum(r.n for r in totals)
         self.kinds = sum(r.kinds for r in totals)
         self.common = frequent_words(self.counts)
-        self.units = Units([w for w in self.common if w][:CLUSTERED])
-        pairs = unit_pairs(texts, self.units)
-        self.classes = exchange_clusters(pairs, CLASSES)
-
-        kinds = np.ones(self.units.size)
-        kinds[self.units.first:] = 0
+        common = [w for w in self.common if w]
+        units = Units(common[:CLUSTERED])
+        pairs = unit_pairs(texts, units)
+        of = exchange_clusters(pairs, CLASSES)
+        self.classes = Classes({w: int(of[k]) for w, k in units.items()}, of[units.first:].tolist())
+        if len(common) > CLUSTERED:
+            member = np.eye(CLASSES)[of]
+            fitting = fitting_classes(member.T @ pairs @ member)
+            self.classes.update(neighbour_classes(texts, common[CLUSTERED:], self.classes, fitting))
+        table = unit_pairs(texts, self.classes)
+
+        kinds = np.bincount(list(self.classes.values()), minlength=CLASSES)
         for r in totals:
             if r.ending >= 0:
-                kinds[self.units.first + r.ending] = r.kinds
-        for word in self.units:
-            if word:  # clustered words don't count for their ending
-                kinds[self.units.first + ending(word)] -= 1
-        member = np.eye(CLASSES)[self.classes]
-        table = member.T @ pairs @ member
+                kinds[self.classes.endings[r.ending]] += r.kinds
+        for word in self.classes:
+            if word:  # common words don't count for their ending
+                kinds[self.classes.endings[ending(word)]] -= 1
         self.steps = np.log10((table + 1) / (table.sum(1, keepdims=True) + CLASSES))
         # seen words share a class with one place for all unseen ones
-        self.sizes = np.log10(table.sum(0) + member.T @ kinds + 1)
+        self.sizes = np.log10(table.sum(0) + kinds + 1)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -201,7 +269,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     to each count) and score (the class model); both are log10 probabilities of
     the whole text.  A null or empty text is the end token alone."""
     common = {w: np.log10(n + 1.0) for w, n in model.common.items()}
-    units, classes, steps, sizes = model.units, model.classes, model.steps, model.sizes
+    classes, steps, sizes = model.classes, model.steps, model.sizes
 
     def score(batches):
         for batch in batches:
@@ -212,8 +280,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                     words = tokens(text)
                     logs = list(map(common.get, words))
                     unknown = [w for w, x in zip(words, logs) if x is None] if None in logs else []
-                    line = classes[np.fromiter(map(units.__getitem__, words), np.int64, len(words))]
-                    before = np.concatenate([classes[:1], line[:-1]])
+                    line = np.fromiter(map(classes.__getitem__, words), np.int64, len(words))
+                    before = np.concatenate([line[-1:], line[:-1]])  # a text follows an end
                     sums.append((len(words), len(words) - len(unknown), sum((x for x in logs if x is not None), 0.0),
                                  float(steps[before, line].sum() - sizes[line].sum())))
                     rare.append(unknown)

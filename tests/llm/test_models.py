@@ -140,3 +140,47 @@ def test_likelihoods_of_odd_texts(odd_docs, no_docs):
     assert len(rows) == odd_docs.count() and all(math.isfinite(r.score) for r in rows)
     assert {r.n_known for r in language_model_scores(odd_docs, F.lit(False)).collect()} == {0}
     assert language_model_scores(no_docs, F.lit(True)).count() == 0
+
+
+def test_class_scores_equal_plain_counts(spark, monkeypatch):
+    """Classes come from the model; all counts and the score are done anew in plain Python."""
+    import random
+    from collections import Counter
+    from math import log10
+
+    from fleetscope.llm import class_ngrams
+
+    monkeypatch.setattr(class_ngrams, "CLUSTERED", 6)
+    rnd = random.Random(1)
+    verbs, nouns = [f"go{k}" for k in range(12)], [f"cat{k}" for k in range(12)]
+    texts = [" ".join(f"{rnd.choice(nouns)} {rnd.choice(verbs)} the" for _ in range(rnd.randrange(9))) for _ in range(400)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, None, "the dog never seen"])], "doc_id long, text string")
+    training = docs.where(f"doc_id < {len(texts)}").select("text")
+    model = class_ngrams.ClassModel(training)
+    words = Counter(w for t in texts for w in class_ngrams.tokens(t))
+    pairs, rows, columns = Counter(), Counter(), Counter()
+    for t in texts:
+        line = [model.classes[w] for w in [b"", *class_ngrams.tokens(t)]]
+        pairs.update(zip(line, line[1:]))
+        rows.update(line[:-1])
+        columns.update(line[1:])
+    kinds = Counter(model.classes[w] for w in words)
+    for r in class_ngrams.score_texts(docs, model).collect():
+        own = class_ngrams.tokens(([*texts, None, "the dog never seen"])[r.doc_id])
+        line = [model.classes[w] for w in [b"", *own]]
+        plain = sum(log10((pairs[a, b] + 1) / (rows[a] + class_ngrams.CLASSES)) for a, b in zip(line, line[1:]))
+        plain += sum(log10((words[w] + 1) / (columns[model.classes[w]] + kinds[model.classes[w]] + 1)) for w in own)
+        assert abs(r.score - plain) < 1e-6
+
+
+def test_words_take_the_class_that_fits_their_neighbours(spark, monkeypatch):
+    from fleetscope.llm import class_ngrams
+
+    monkeypatch.setattr(class_ngrams, "CLASSES", 4)
+    table = np.zeros((4, 4))
+    table[1, 2] = table[2, 3] = table[3, 1] = 50  # a word of class 2 stands between classes 1 and 3
+    fitting = class_ngrams.fitting_classes(table)
+    assert (fitting[1, 3], fitting[2, 1], fitting[3, 2]) == (2, 3, 1)
+    texts = spark.createDataFrame([("a x c a x c",), ("a y c a",), (None,), ("x",)], "text string")
+    classes = class_ngrams.Classes({b"": 0, b"a": 1, b"c": 3}, [3] * class_ngrams.ENDINGS)
+    assert class_ngrams.neighbour_classes(texts, [b"x", b"y", b"z"], classes, fitting) == {b"x": 2, b"y": 2}
