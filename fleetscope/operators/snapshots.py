@@ -51,17 +51,19 @@ def staged_cars(snapshots: DataFrame, keep=()) -> DataFrame:
     return project_cars(rows)
 
 
-def polls_from_staged(staged: DataFrame, keep=()) -> DataFrame:
+def polls_from_staged(staged: DataFrame, keep=(), first=()) -> DataFrame:
     """Per poll: ``reason`` (NULL when accepted) and ``n_cars``, from staged
-    rows; a poll fails ``bad_car_id`` when an element has no usable id.  Cars
+    rows, with the columns in ``keep`` and the smallest values of those in
+    ``first``, which may differ between copies; a poll fails ``bad_car_id`` when an element has no usable id.  Cars
     are counted by their largest position, which copies leave unchanged."""
     columns = [*POLL_COLUMNS, *keep]
     per_poll = staged.groupBy(*columns, "pre_reason").agg(
         F.coalesce(F.max("pos") + 1, F.lit(0)).alias("_n"),
-        F.max((F.col("pos").isNotNull() & F.col("car_id").isNull()).cast("int")).alias("_bad"))
+        F.max((F.col("pos").isNotNull() & F.col("car_id").isNull()).cast("int")).alias("_bad"),
+        *[F.min(c).alias(c) for c in first])
     reason = F.coalesce(F.col("pre_reason"), F.when(F.col("_bad") == 1, F.lit("bad_car_id")))
     return per_poll.select(*columns, reason.alias("reason"),
-                           F.when(reason.isNull(), F.col("_n")).cast("long").alias("n_cars"))
+                           F.when(reason.isNull(), F.col("_n")).cast("long").alias("n_cars"), *first)
 
 
 def accepted_cars(staged: DataFrame, polls: DataFrame) -> DataFrame:

@@ -84,3 +84,20 @@ def test_history_lines(spark):
         (1, "2025-10-01T08:10:03: None% fuel, available=0"),
         (2, "2025-10-01T08:10:03.250000: 61.5% fuel, available=1")]
     assert car_history_lines(rows, 1).count() == 0
+
+
+def test_stored_ids_follow_the_polls_in_any_order_and_need_no_shuffle(spark, data_dir, tmp_path):
+    snapshots = spark.read.schema(schema.SNAPSHOTS).parquet(f"{data_dir}/sf0.001/snapshots.parquet")
+    expected = sorted(map(tuple, ingest_snapshots(snapshots).collect()), key=str)
+    part = snapshots.snapshot_id % 3
+    halves = snapshots.snapshot_id <= snapshots.selectExpr("percentile_approx(snapshot_id, 0.5)").first()[0]
+    for name, batches in {"interleaved": [part == 2, part == 0, part == 1], "rising": [halves, ~halves],
+                          "falling": [~halves, halves]}.items():
+        store = ReadingsStore(spark, str(tmp_path / name))
+        for batch_id, rows in enumerate(batches):
+            store.ingest(snapshots.where(rows), batch_id)
+        store.ingest(snapshots.where(batches[0]), 0)  # the first batch once more
+        readings = store.readings()
+        assert sorted(map(tuple, readings.collect()), key=str) == expected, name
+        plan = readings._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
