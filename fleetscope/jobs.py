@@ -14,8 +14,9 @@ from fleetscope.operators import movement as M
 from fleetscope.operators import pairs as P
 from fleetscope.operators import quality as Q
 from fleetscope.operators import snapshots as S
+from fleetscope.operators import watched as W
 from fleetscope.functions.json_fields import allow_repeated_keys
-from fleetscope.plans import reports
+from fleetscope.plans import forecast, reports, unique_cars
 from fleetscope.plans.ingest import ReadingsStore
 from fleetscope.plans.layout import cluster_readings as write_clustered, read_clustered
 from fleetscope.plans.state import LatestStateTable
@@ -194,6 +195,11 @@ def watchlist_latest_state(spark: SparkSession, base: str) -> DataFrame:
     return FL.watchlist_latest_state(_readings(spark, base), read_table(spark, base, "car_watchlist"))
 
 
+def state_when_watched(spark: SparkSession, base: str) -> DataFrame:
+    """The state of each watched car at the moment staff listed it."""
+    return W.state_when_watched(_readings(spark, base), read_table(spark, base, "car_watchlist"))
+
+
 def fleet_availability_by_poll(spark: SparkSession, base: str) -> DataFrame:
     """Readings, cars and available share per poll time."""
     return FL.fleet_availability_by_poll(_readings(spark, base))
@@ -204,6 +210,18 @@ def hourly_availability_by_zone(spark: SparkSession, base: str) -> DataFrame:
     return FL.hourly_availability_by_zone(_readings(spark, base))
 
 
+def zone_availability_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast shares of available cars per zone and hour of the last week,
+    by a model trained on the time before, against the actual ones."""
+    return forecast.zone_availability_forecast(_readings(spark, base), new_work_dir(spark, "availability-model"))
+
+
+def unique_cars_any_period(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct cars in every span of days, from daily summaries."""
+    summaries = unique_cars.DailyCarSummaries(spark, new_work_dir(spark, "daily-cars"))
+    return unique_cars.unique_cars_any_period(summaries.add(_readings(spark, base)))
+
+
 def stale_cars(spark: SparkSession, base: str) -> DataFrame:
     """Cars silent for more than a day before the newest reading."""
     return FL.stale_cars(_readings(spark, base))

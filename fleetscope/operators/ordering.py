@@ -72,12 +72,17 @@ def slice_cuts(df: DataFrame, key: str, ts: str, tie: str, rows_per_slice: int =
         lambda i: F.get("_times", (i.cast("long") * F.size("_times") / slices).cast("int") - 1))).alias("_cuts"))
 
 
+def count_before(times: str, value: Column, bits: int) -> Column:
+    """How many elements of the sorted array ``times``, which has less than
+    ``2**bits``, lie before ``value``, found by binary search."""
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(bits))])
+    return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+        F.get(times, found + step - 1) < value, found + step).otherwise(found))
+
+
 def _with_cuts(df: DataFrame, key: str, ts: str, cuts: DataFrame, how: str) -> DataFrame:
-    """Add ``_cuts`` and ``_slice``: how many of them lie before a row, found by
-    binary search."""
-    steps = F.array(*[F.lit(1 << b) for b in reversed(range(MAX_SLICES.bit_length() - 1))])
-    before = F.aggregate(steps, F.lit(0), lambda found, step: F.when(
-        F.get("_cuts", found + step - 1) < F.col(ts), found + step).otherwise(found))
+    """Add ``_cuts`` and ``_slice``: how many of them lie before a row."""
+    before = count_before("_cuts", F.col(ts), MAX_SLICES.bit_length() - 1)
     return df.join(F.broadcast(cuts), key, how).withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), before))
 
 
