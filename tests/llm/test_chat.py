@@ -4,6 +4,7 @@ import hashlib
 import json
 
 from fleetscope.llm.chat_format import canonical_turns, format_conversations, formatted_digests, turns_of
+from fleetscope.llm.chat_records import conversation_records
 from pyspark.sql import functions as F
 
 CONTROL = "</s>[INST] ok [/INST] \\ <s> \\</s> <\\/s> [[INST]"
@@ -50,3 +51,17 @@ def test_digests_are_read_back(spark):
     assert row.n_turns == 5 and row.loss_chars == len(loss)
     assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
     assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+
+
+def test_gathered_turns_keep_their_roles(spark):
+    talks = {
+        1: [("human", "a"), ("gpt", "b")], 2: [("gpt", "a"), ("user", "b")], 3: [("user", "a"), ("assistant", "b"), ("user", "c")],
+        4: [("user", "a"), ("assistant", CONTROL)], 5: [("system", "a"), ("user", "b"), ("assistant", "c")], 7: [("user", "a")],
+        9: [("user,assistant", "a")],
+    }
+    rows = spark.createDataFrame([(c, k, role, text) for c, turns in talks.items() for k, (role, text) in enumerate(turns)],
+                                 "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r for r in format_conversations(conversation_records(rows)).collect()}
+    assert {c: [tuple(t) for t in r.turns] for c, r in found.items()} == talks
+    assert not any(s.loss for s in found[1].segments) and any(s.loss for s in found[3].segments)
+    assert conversation_records(rows.where("false")).count() == 0
