@@ -28,7 +28,13 @@ CONTEXTS = 16_000
 CHUNK = 1 << 20
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a Unicode letter.  The pattern also finds numerals
+    like ``½``, which are none."""
+    return any(c.isalpha() for found in _LETTERS.finditer(text) for c in found[0])
 
 
 def context_counts(texts: DataFrame) -> DataFrame:
@@ -169,7 +175,7 @@ def language(trees: ContextTrees):
 
     @F.pandas_udf(kind)
     def identify(texts: pd.Series) -> pd.DataFrame:
-        lettered = np.array([bool(t) and _LETTER.search(t) is not None for t in texts], bool)
+        lettered = np.array([bool(t) and has_letter(t) for t in texts], bool)
         out = pd.DataFrame({"lang_pred": np.full(len(texts), UNDETERMINED, object), "score": np.zeros(len(texts))})
         if trees is not None and lettered.any():
             bits = trees.code_lengths([t.encode() for t in texts[lettered]])
@@ -185,6 +191,8 @@ def language(trees: ContextTrees):
 def identify_languages(docs: DataFrame, training: Column) -> DataFrame:
     """``docs`` (doc_id, text, lang) with the language of each whole text:
     doc_id, lang_pred, score.  Only rows for which ``training`` holds are
-    learned from.  Without any labelled text all are ``und``."""
+    learned from.  Without any labelled text all are ``und``.  Repeated rows get
+    the same result each, languages that code a text in equally few bits yield
+    the first by name, and an empty table gives no rows."""
     trees = learn_trees(docs.where(training))
     return docs.select("doc_id", language(trees)(F.col("text").cast("string")).alias("found")).select("doc_id", "found.*")
