@@ -17,8 +17,6 @@ from fleetscope.llm.tables import place
 WIDTH, FILTERS, CHUNK = 8, 16, 256
 #: Labelled documents for training, about this many, drawn by their ids.
 TRAINING_DOCS = 3000
-#: Longer training texts are learned from in this many chunks, drawn from all of the text.
-TRAINING_CHUNKS = 12
 EPOCHS, RATE, DECAY = 12, 0.02, 1e-5
 
 
@@ -67,11 +65,24 @@ class QualityNetwork:
         z = self.features(text) @ self.weights + self.offset
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
+    def strongest(self, data: np.ndarray) -> tuple:
+        """The greatest response of each filter in each chunk, and where in
+        ``data`` its bytes start."""
+        maxima, starts = [], []
+        for at in range(0, len(data) - WIDTH + 1, CHUNK * 256):
+            piece = self.responses(data[at:at + CHUNK * 256 + WIDTH - 1])
+            missing = np.full((-len(piece) % CHUNK, FILTERS), -np.inf, np.float32)
+            chunks = np.concatenate([piece, missing]).reshape(-1, CHUNK, FILTERS)
+            place = chunks.argmax(1)
+            maxima.append(np.take_along_axis(chunks, place[:, None], 1)[:, 0])
+            starts.append(at + CHUNK * np.arange(len(chunks))[:, None] + place)
+        return np.concatenate(maxima), np.concatenate(starts)
+
     def train(self, texts: list, labels: list, seed: int = 5) -> None:
-        """Gradient descent with Adam steps on one document after the other.
-        Only the bytes at a filter's strongest responses receive a gradient."""
+        """Gradient descent with Adam steps on groups of whole documents.  Only
+        the bytes at a filter's strongest responses receive a gradient."""
         random = np.random.default_rng(seed)
-        chunks = [self._training_chunks(t, random) for t in texts]
+        texts = [padded(t) for t in texts]
         params = [self.taps, self.bias, self.weights]
         means, squares = [np.zeros(p.shape) for p in params], [np.zeros(p.shape) for p in params]
         share = min(max(float(np.mean(labels)), 0.01), 0.99)
@@ -82,13 +93,9 @@ class QualityNetwork:
             for first in range(0, len(order), size):
                 grads = [np.zeros(p.shape) for p in params]
                 drift = 0.0
+                self.freeze()
                 for k in order[first:first + size]:
-                    windows = chunks[k]  # chunk, place, byte of the filter
-                    response = self.taps[0][windows[..., 0]]
-                    for j in range(1, WIDTH):
-                        response += self.taps[j][windows[..., j]]
-                    place = response.argmax(1)
-                    maxima = np.take_along_axis(response, place[:, None], 1)[:, 0]
+                    maxima, starts = self.strongest(texts[k])
                     top = maxima.argmax(0)
                     raw = np.concatenate([maxima.max(0), maxima.mean(0)]) + np.tile(self.bias, 2)
                     active = np.maximum(raw, 0)
@@ -99,9 +106,8 @@ class QualityNetwork:
                     grads[1] += back[:FILTERS] + back[FILTERS:]
                     spread = np.repeat(back[None, FILTERS:] / len(maxima), len(maxima), 0)
                     spread[top, filters] += back[:FILTERS]
-                    seen = windows[np.arange(len(maxima))[:, None], place]  # chunk, filter, byte
                     for j in range(WIDTH):
-                        np.add.at(grads[0][j], (seen[..., j], filters[None, :]), spread)
+                        np.add.at(grads[0][j], (texts[k][starts + j], filters[None, :]), spread)
                 step += 1
                 rate = RATE * (1 - epoch / EPOCHS) + RATE / 20
                 for p, g, m, s in zip(params, grads, means, squares):
@@ -110,16 +116,7 @@ class QualityNetwork:
                     s += 0.01 * (g * g - s)
                     p -= (rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)).astype(p.dtype)
                 self.offset -= rate * drift / size
-
-    @staticmethod
-    def _training_chunks(text: bytes, random) -> np.ndarray:
-        data = padded(text)
-        places = len(data) - WIDTH + 1
-        starts = np.arange(0, places, CHUNK)
-        if len(starts) > TRAINING_CHUNKS:
-            starts = np.sort(random.choice(starts, TRAINING_CHUNKS, replace=False))
-        at = np.minimum(starts[:, None] + np.arange(min(CHUNK, places)), places - 1)
-        return np.lib.stride_tricks.sliding_window_view(data, WIDTH)[at]
+        del self.pairs  # sums of taps from before the last step
 
 
 def train_network(docs: DataFrame, labels: DataFrame) -> QualityNetwork:

@@ -52,6 +52,28 @@ def test_languages_of_odd_texts(odd_docs, no_docs):
     assert {r.lang_pred for r in identify_languages(odd_docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_numerals_are_no_letters(spark):
+    texts = ["\u00bd \u00b2 \u2460", "12 _ !", "\u00bd cup", "\u00b2\u00e9"]
+    docs = spark.createDataFrame([(k, t, "en" if k > 1 else None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(docs, F.lit(True)).collect()} == {0: "und", 1: "und", 2: "en", 3: "en"}
+
+
+def test_training_on_long_texts_sees_every_chunk():
+    """Good texts differ by one word, which may be anywhere in them."""
+    rnd = np.random.default_rng(2)
+    texts, labels = [], []
+    for k in range(240):
+        words = [b"plain"] * int(rnd.integers(300, 2000))
+        if k % 2:
+            words[int(rnd.integers(len(words)))] = b"ZQZQZQZQ"
+        texts.append(b" ".join(words))
+        labels.append(k % 2)
+    network = QualityNetwork()
+    network.train(texts[:200], labels[:200])
+    network.freeze()
+    assert [network.probability(t) > 0.5 for t in texts[200:]] == [bool(x) for x in labels[200:]]
+
+
 def test_held_out_quality(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
