@@ -17,6 +17,9 @@ from fleetscope.llm.secrets import without_secrets
 from fleetscope.llm.tables import read_table, staged
 from fleetscope.llm.token_ids import default_tokenizer
 
+#: Benchmark items of fewer words don't cost a document its place.
+LEAST_LEAKED_WORDS = 3
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rejects documents that the quality network scores below ``LEAST_QUALITY``."""
@@ -30,8 +33,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
-    return without_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    """Drops documents that hold a benchmark item of ``LEAST_LEAKED_WORDS`` or more."""
+    return without_leaks(docs, read_table(spark, tables_dir, "benchmark"), LEAST_LEAKED_WORDS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

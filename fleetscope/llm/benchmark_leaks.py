@@ -121,10 +121,13 @@ class LeakFinder:
         return found
 
 
-def _item_blocks(items: DataFrame):
-    """Items as lists of (item_id, text) of bounded size, whatever their number."""
+def _item_blocks(items: DataFrame, least_words: int):
+    """Items of ``least_words`` or more as lists of (item_id, text) of bounded
+    size, whatever their number."""
     block, size = [], 0
     for row in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
+        if len(words(row[1] or "")) < least_words:
+            continue
         block.append((row[0], row[1]))
         size += len(row[1] or "")
         if size >= BLOCK_CHARS:
@@ -144,7 +147,7 @@ def leak_search(finder: LeakFinder):
     return search
 
 
-def with_leaks(docs: DataFrame, items: DataFrame, column: str = "leaks") -> DataFrame:
+def with_leaks(docs: DataFrame, items: DataFrame, column: str = "leaks", least_words: int = 1) -> DataFrame:
     """``docs`` with an array of leaked items: item_id, distance (word edits)
     and end_word.  All other columns and rows stay as they are.
 
@@ -152,7 +155,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, column: str = "leaks") -> Data
     items.  Large item tables are searched in blocks.
     """
     found = []
-    for block in _item_blocks(items):
+    for block in _item_blocks(items, least_words):
         found.append(leak_search(LeakFinder(block))(F.col("text").cast("string")))
     return docs.withColumn(column, F.concat(*found) if found else F.array().cast(LEAKS))
 
@@ -164,7 +167,9 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
             .select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*"))
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no test item, with their own columns."""
+def without_leaks(docs: DataFrame, items: DataFrame, least_words: int = 1) -> DataFrame:
+    """The documents that hold no test item of ``least_words`` or more, with
+    their own columns.  Items like "yes" occur in most documents and give no
+    test away."""
     flag = "leaks" + "_" * max(map(len, docs.columns), default=0)
-    return with_leaks(docs, items, flag).where(F.size(flag) == 0).drop(flag)
+    return with_leaks(docs, items, flag, least_words).where(F.size(flag) == 0).drop(flag)
