@@ -20,6 +20,7 @@ Each batch parses its bodies once, into a staging folder of projected car rows
 that is removed when the batch is stored.  A batch overwrites only its own
 partitions, so rerunning it after a failure replaces its rows, and polls
 stored by an earlier batch are skipped, so a file delivered twice adds nothing.
+Their bodies are not parsed again.
 """
 
 import uuid
@@ -32,6 +33,10 @@ from fleetscope.operators.ordering import running_before
 from fleetscope.operators.snapshots import accepted_cars, number_readings, polls_from_staged, staged_cars
 from fleetscope.sources.storage import VersionedTable, exists, remove_own
 
+# So many polls of a batch are recognised as stored before their bodies are
+# parsed; any others are dropped afterwards.
+SKIPPED_UNPARSED = 1 << 21
+
 POLL_LOG = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("zone", T.LongType()),
@@ -112,13 +117,12 @@ class ReadingsStore:
         """Cars stored per accepted poll."""
         return self.polls().where(F.col("reason").isNull()).select("snapshot_id", "zone", "polled_at", "n_cars")
 
-    def _new_polls(self, polls: DataFrame, batch_id: int) -> DataFrame:
-        """The polls that no earlier batch has stored.  Only log entries within
-        the batch's range of snapshot_ids are read."""
-        first, last = polls.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-        known = self._read(self.polls_path, POLL_LOG).where(
-            (F.col("batch") < batch_id) & F.col("snapshot_id").between(F.lit(first), F.lit(last)))
-        return polls.join(known, "snapshot_id", "left_anti")
+    def _known_polls(self, snapshots: DataFrame, batch_id: int) -> DataFrame:
+        """Ids of the polls that earlier batches have stored.  Only log entries
+        within the batch's range of snapshot_ids are read."""
+        first, last = snapshots.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+        return self._read(self.polls_path, POLL_LOG).where(
+            (F.col("batch") < batch_id) & F.col("snapshot_id").between(F.lit(first), F.lit(last))).select("snapshot_id")
 
     def _number(self, batch_id: int) -> None:
         """Bring the numbering up to date after ``batch_id`` was stored."""
@@ -146,10 +150,13 @@ class ReadingsStore:
         allow_repeated_keys(snapshots.sparkSession)
         self.ensure()
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        landed = snapshots.withColumn("landed_row", F.monotonically_increasing_id())
+        known = self._known_polls(snapshots, batch_id)
+        again = snapshots.select("snapshot_id").join(known, "snapshot_id", "left_semi").distinct().limit(SKIPPED_UNPARSED)
+        landed = (snapshots.join(F.broadcast(again), "snapshot_id", "left_anti")
+                  .withColumn("landed_row", F.monotonically_increasing_id()))
         staged_cars(landed, keep=("landed_row",)).write.parquet(staging)
         staged = self.spark.read.parquet(staging)
-        polls = self._new_polls(polls_from_staged(staged, first=("landed_row",)), batch_id)
+        polls = polls_from_staged(staged, first=("landed_row",)).join(known, "snapshot_id", "left_anti")
         if strict:
             bad = polls.where(F.col("reason").isNotNull()).select("snapshot_id", "reason").limit(5).collect()
             if bad:

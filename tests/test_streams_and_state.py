@@ -13,6 +13,8 @@ import pytest
 from fleetscope import schema
 from fleetscope.operators.fleet import fleet_stats, latest_per_car
 from fleetscope.operators.pairs import consumption_events
+from fleetscope.operators.snapshots import staged_cars
+from fleetscope.plans import ingest
 from fleetscope.plans.ingest import ReadingsStore, ingest_snapshots
 from fleetscope.plans.layout import cluster_readings, read_clustered
 from fleetscope.plans.state import LatestStateTable
@@ -127,6 +129,23 @@ def test_ingest_store_replay_and_stream(spark, tmp_path):
     assert sorted(map(tuple, ReadingsStore(spark, root).readings().collect())) == expected
 
 
+def test_polls_landed_again_are_not_parsed(spark, tmp_path, monkeypatch):
+    parsed = []
+
+    def counted(landed, keep=()):
+        parsed.append(landed.count())
+        return staged_cars(landed, keep)
+
+    monkeypatch.setattr(ingest, "staged_cars", counted)
+    snaps = spark.createDataFrame(_snapshot_rows(), schema.SNAPSHOTS)
+    store = ReadingsStore(spark, str(tmp_path / "store"))
+    first = snaps.where("snapshot_id <= 200")
+    for batch_id, batch in enumerate((first, first, snaps)):
+        store.ingest(batch, batch_id)
+    assert parsed == [first.count(), 0, snaps.count() - first.count()]
+    assert sorted(map(tuple, store.readings().collect())) == sorted(map(tuple, ingest_snapshots(snaps).collect()))
+
+
 def test_latest_state_any_order(spark, readings_pdf, tmp_path):
     r = full(spark, readings_pdf)
     expected = sorted(map(tuple, latest_per_car(r).collect()))
