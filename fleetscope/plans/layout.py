@@ -10,17 +10,19 @@ over several files instead of one bucket.
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope import schema
-from fleetscope.sources.tables import estimated_bytes, scan_readings
+from fleetscope.sources.tables import scan_readings
 
 CLUSTER_KEY = ("car_id", "timestamp", "id")
-BYTES_PER_FILE = 256 * 1024 * 1024
+# A task sorts the rows of one file.  Files are sized by rows, since sorted rows
+# take far more memory than their compressed file.
+ROWS_PER_FILE = 1 << 20
 
 
 def cluster_readings(readings: DataFrame, path: str, files: int = None) -> None:
     """Write the readings to ``path`` clustered by car and time, about
-    ``BYTES_PER_FILE`` per file unless ``files`` is given; the source is not
-    touched."""
-    n = files or max(1, -(-estimated_bytes(readings) // BYTES_PER_FILE))
+    ``ROWS_PER_FILE`` rows per file unless ``files`` is given; the source is
+    not touched."""
+    n = files or max(1, -(-readings.count() // ROWS_PER_FILE))
     (readings.select(*schema.READING_COLUMNS)
      .repartitionByRange(n, *CLUSTER_KEY).sortWithinPartitions(*CLUSTER_KEY)
      .write.mode("errorifexists").parquet(path))

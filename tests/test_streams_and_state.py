@@ -14,7 +14,7 @@ from fleetscope import schema
 from fleetscope.operators.fleet import fleet_stats, latest_per_car
 from fleetscope.operators.pairs import consumption_events
 from fleetscope.operators.snapshots import staged_cars
-from fleetscope.plans import ingest
+from fleetscope.plans import ingest, layout
 from fleetscope.plans.ingest import ReadingsStore, ingest_snapshots
 from fleetscope.plans.layout import cluster_readings, read_clustered
 from fleetscope.plans.state import LatestStateTable
@@ -172,6 +172,15 @@ def test_cluster_layout(spark, readings_pdf, tmp_path):
     assert keys == sorted(keys)
 
 
+def test_cluster_files_hold_bounded_rows(spark, readings_pdf, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 100)
+    r = full(spark, readings_pdf)
+    path = str(tmp_path / "clustered")
+    cluster_readings(r, path)
+    sizes = [len(pd.read_parquet(os.path.join(path, f))) for f in os.listdir(path) if f.endswith(".parquet")]
+    assert sum(sizes) == len(readings_pdf) and max(sizes) <= 200
+
+
 def test_collector_with_made_up_service(spark, tmp_path):
     requests = spark.createDataFrame([(i, 1, T0, "schedule") for i in range(1, 9)], schema.POLL_REQUESTS)
 
